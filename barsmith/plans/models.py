@@ -122,3 +122,23 @@ def model_train_job(spark: SparkSession, root: str, as_of: dt.date | None = None
                     *[F.when(trained, F.coalesce(m, F.lit(0.0))).otherwise(F.lit(0.0)).alias(m)
                       for m in METRICS],
                     "status"))
+
+
+def pooled_model(spark: SparkSession, root: str, as_of: dt.date | None = None,
+                 max_iter: int = 200) -> DataFrame:
+    """One MLlib boosted-tree model per side over all tickers; metrics per side and split.
+
+    The pooled rows are written once to the warehouse so the hundreds of
+    MLlib iterations read a short lineage.
+    """
+    from barsmith.operators.pooled import pooled_metrics
+    from barsmith.session import ensure_checkpointing
+    ensure_checkpointing(spark)
+    rows = D.holdout_split(D.eligible_rows(training_set_of(spark, root, as_of)))
+    path = scoped_dir(spark, "pooled_model", root) + "/rows"
+    rows = _store(rows.select(*SET, "bar_date", "label", "split", *Mo.FEATURES), path)
+    return _store(pooled_metrics(rows, max_iter), scoped_dir(spark, "pooled_model", root) + "/metrics")
+
+
+def training_set_of(spark, root, as_of=None) -> DataFrame:
+    return D.training_set(market.feature_table(spark, root, as_of))

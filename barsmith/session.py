@@ -56,18 +56,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Folder for tables the library writes.
+    """Folder for tables the library writes, as named by the session.
 
     ``barsmith.warehouse`` wins; otherwise a ``barsmith`` folder inside the
-    session's checkpoint folder.  Raises when neither is configured.
+    session's checkpoint folder, else inside the session's table warehouse
+    (``spark.sql.warehouse.dir``).
     """
     value = spark.conf.get(WAREHOUSE_CONF, None)
     if value:
         return value.rstrip("/")
-    base = checkpoint_dir(spark)
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
-            "no storage folder: set spark.checkpoint.dir or barsmith.warehouse")
+            "no storage folder: set barsmith.warehouse or spark.checkpoint.dir")
     return base.rstrip("/") + "/barsmith"
 
 
