@@ -159,3 +159,28 @@ class BarTable:
         fs.delete(p, True)
         fs2, p2 = _fs(self.spark, stage + "-merged")
         fs2.delete(p2, True)
+
+
+class VersionedTable:
+    """Merge-on-read table: each write adds a version, readers see the latest per key.
+
+    Writes go to ``<path>/batch_id=<N>/`` and overwrite that folder, so
+    replaying a batch replaces its own version instead of adding another.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: T.StructType):
+        self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), key, schema
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.path}/batch_id={int(batch_id)}")
+
+    def read(self) -> DataFrame:
+        full = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType(), True)])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        df = read_or_empty(self.spark, self.path, full)
+        values = [c for c in self.schema.fieldNames() if c not in self.key]
+        latest = df.groupBy(*self.key).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return latest.select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values])
