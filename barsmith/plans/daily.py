@@ -20,6 +20,7 @@ from barsmith.operators import decisions as Dc
 from barsmith.operators import state as St
 from barsmith.operators.metrics import classification_metrics
 from barsmith.plans import market, training
+from barsmith.session import ensure_worker_imports
 from barsmith.sources import tables
 
 log = logging.getLogger("barsmith.daily")
@@ -89,6 +90,7 @@ def _warn_partition(rows) -> None:
 
 def warn_missing(df: DataFrame) -> None:
     """Log one warning per ticker without data, on the executors holding them."""
+    ensure_worker_imports(df.sparkSession)
     df.select("ticker").foreachPartition(_warn_partition)
 
 

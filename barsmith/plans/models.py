@@ -142,3 +142,36 @@ def pooled_model(spark: SparkSession, root: str, as_of: dt.date | None = None,
 
 def training_set_of(spark, root, as_of=None) -> DataFrame:
     return D.training_set(market.feature_table(spark, root, as_of))
+
+
+def tuning_rows(spark, root, as_of=None) -> DataFrame:
+    """Fallback-labelled rows of sets with two classes."""
+    labelled = D.with_fallback_labels(training_set_of(spark, root, as_of))
+    return labelled.where(F.col("label_source") != "single_class")
+
+
+def grid_search(spark: SparkSession, root: str, as_of: dt.date | None = None,
+                grid: dict | None = None, chunks: int = 9, out_dir: str | None = None
+                ) -> DataFrame:
+    """Score every grid setting per ticker and side by mean F1 over five expanding folds.
+
+    The scores are stored under ``out_dir`` (they cost thousands of fits).
+    """
+    from barsmith.operators import tuning
+    grid = grid or tuning.GRID
+    folds = D.cv_folds(tuning_rows(spark, root, as_of))
+    scores = tuning.grid_scores(spark, folds, grid, chunks)
+    out_dir = out_dir or scoped_dir(spark, "grid_search", root)
+    return _store(scores, f"{out_dir}/scores")
+
+
+def best_model_refit(spark: SparkSession, root: str, as_of: dt.date | None = None,
+                     grid: dict | None = None, out_dir: str | None = None,
+                     scores: DataFrame | None = None) -> DataFrame:
+    """Refit each set's best grid candidate on all its rows; store models and settings."""
+    from barsmith.operators import tuning
+    out_dir = out_dir or scoped_dir(spark, "best_model_refit", root)
+    scores = scores if scores is not None else grid_search(spark, root, as_of, grid)
+    best = tuning.best_candidates(scores)
+    refit = tuning.refit_best(best, tuning_rows(spark, root, as_of))
+    return _store(refit, f"{out_dir}/models")

@@ -89,3 +89,20 @@ def ensure_checkpointing(spark: SparkSession) -> None:
     jsc = spark.sparkContext._jsc
     if base and not jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(base)
+
+
+def ensure_worker_imports(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it.
+
+    Grouped fits, scoring and streaming state run library code in Python
+    workers.  On a cluster the package is installed on the executors (or
+    shipped with ``--py-files``); for sessions started next to a source
+    checkout, the checkout's folder is added to the workers' ``PYTHONPATH``.
+    """
+    import barsmith
+
+    pkg_parent = os.path.dirname(os.path.dirname(os.path.abspath(barsmith.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if pkg_parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([pkg_parent, *paths])

@@ -15,7 +15,7 @@ from barsmith import schemas
 from barsmith.operators import bars as B
 from barsmith.operators import ticks as Tk
 from barsmith.plans.run import DailyRun, Inputs, next_run_id
-from barsmith.session import scoped_dir
+from barsmith.session import ensure_worker_imports, scoped_dir
 from barsmith.sources import tables
 from barsmith.sources.store import RunStore, VersionedTable
 
@@ -123,6 +123,7 @@ def change_gate_stream(spark: SparkSession, root: str, out_dir: str | None = Non
     ticker's latest pass.
     """
     out_dir = out_dir or scoped_dir(spark, "change_gate_stream", root)
+    ensure_worker_imports(spark)
     universe = B.active_universe(tables.watchlist(spark, root)).select("ticker")
     seed = tables.last_state(spark, root).select("ticker", F.col("last_close").alias("seed_close"))
     bars = B.normalize_nan(read_stream(spark, root, "price_bars"))
