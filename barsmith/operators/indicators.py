@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.columns import (EPS, no_negative_zero, ratio_change, roll, running,
                                         trailing)
 from barsmith.functions.ewm import BlockLayout, block_rows, decay, share_block
+from barsmith.session import task_slots
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,10 @@ def indicator_frame(bars: DataFrame, key: str = "ticker", order: str = "bar_date
                     p: IndicatorParams = DEFAULT) -> DataFrame:
     """Bars with every indicator column appended.
 
+    The series are hash-partitioned by ``key`` into :func:`task_slots`
+    partitions (the one shuffle the windows need), so the window work
+    spreads over every core even when the table is small.
+
     ``bars`` must hold one row per ``(key, order)`` with non-null ``open``,
     ``high``, ``low``, ``close`` and ``volume``.  Internal helper columns
     start with an underscore and are dropped at the end.
@@ -81,7 +86,8 @@ def indicator_frame(bars: DataFrame, key: str = "ticker", order: str = "bar_date
     ws = main.series  # every later window orders like this: one shared sort
 
     rn = F.row_number().over(Window.partitionBy(key).orderBy(order))
-    df = bars.withColumn("_rn", rn)
+    spread = bars.repartition(task_slots(bars.sparkSession), key)
+    df = spread.withColumn("_rn", rn)
     cols = {}
     for lay in {id(v): v for v in layouts.values()}.values():
         cols.update(lay.columns(_c("_rn")))

@@ -94,7 +94,12 @@ def model_metrics_report(spark, root, as_of=None, scores: DataFrame | None = Non
 
 
 def train_job(run: ModelRun, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Fit once, store models and scored rows under ``out_dir``, return both read back."""
+    """Fit once, store models and scored rows under ``out_dir``, return both read back.
+
+    The fit input is stored first, so features and labels are computed once
+    for both the fit and the scoring.
+    """
+    run.rows = _store(run.rows, f"{out_dir}/fit_input")
     models = _store(run.models(), f"{out_dir}/models")
     scores = _store(run.scores(models.where(F.col("model").isNotNull())), f"{out_dir}/scores")
     return models, scores
@@ -107,8 +112,9 @@ def model_train_job(spark: SparkSession, root: str, as_of: dt.date | None = None
     Stores ``models`` (one per ticker and side) and ``scores`` (every scored
     train and test row) under ``out_dir``.
     """
-    run = ModelRun(spark, root, as_of)
     out_dir = out_dir or scoped_dir(spark, "model_train_job", root)
+    features = _store(market.feature_table(spark, root, as_of), f"{out_dir}/features")
+    run = ModelRun(spark, root, as_of, features=features)
     models, scores = train_job(run, out_dir)
     metrics = model_metrics(scores)
     splits = run.status.select(*SET).withColumn(

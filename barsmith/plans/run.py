@@ -110,7 +110,9 @@ class DailyRun:
             return spark.createDataFrame([], schemas.TRADE_LOG)
 
         bars_in = clean.join(passing.select("ticker"), "ticker", "left_semi")
-        features = feature_table(bars_in)
+        feature_path = scoped_path(st, "features", run_id)
+        feature_table(bars_in).write.mode("overwrite").parquet(feature_path)
+        features = spark.read.parquet(feature_path)
         mrun = Mp.ModelRun(spark, "", features=features, params=self.params)
         models, scores = Mp.train_job(mrun, scoped_path(st, "models", run_id))
         accuracy = Mp.test_accuracy(scores)

@@ -25,6 +25,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Skip per-call call-site capture in PySpark; the feature plans make
+    # hundreds of column-function calls.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -106,3 +109,15 @@ def ensure_worker_imports(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if pkg_parent not in paths:
         env["PYTHONPATH"] = os.pathsep.join([pkg_parent, *paths])
+
+
+def task_slots(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy per-ticker steps (windows, grouped fits).
+
+    ``max(cores, spark.sql.shuffle.partitions)``.  Adaptive execution would
+    coalesce a small shuffle in front of such a step into one task; an
+    explicit partition count keeps every core busy, and a cluster session
+    with more shuffle partitions gets more of them.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
