@@ -153,3 +153,24 @@ def backtest_summary(signals: DataFrame, trips: DataFrame) -> DataFrame:
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("trades"),
         F.coalesce(F.col("_p"), F.lit(0.0)).alias("total_pnl"),
         F.coalesce(F.lit(100.0) * F.col("_w") / F.col("_n"), F.lit(0.0)).alias("win_ratio_pct"))
+
+
+def log_quality(log: DataFrame) -> DataFrame:
+    """Per ticker hygiene of a stored trade log.
+
+    log_rows, copies (rows minus distinct rows), other_signals (signal not
+    exactly BUY or SELL), unparsed_prices (no price in close_text),
+    missing_accuracy, and the first and last log_date.
+    """
+    d = distinct_log(log).withColumn("_price", price_from_text(F.col("close_text")))
+    return d.groupBy("ticker").agg(
+        F.sum("copies").cast("long").alias("log_rows"),
+        (F.sum("copies") - F.count(F.lit(1))).cast("long").alias("copies"),
+        F.sum(F.when(~F.col("signal").isin("BUY", "SELL"), F.col("copies")).otherwise(0))
+        .cast("long").alias("other_signals"),
+        F.sum(F.when(F.col("_price").isNull(), F.col("copies")).otherwise(0))
+        .cast("long").alias("unparsed_prices"),
+        F.sum(F.when(F.col("accuracy").isNull(), F.col("copies")).otherwise(0))
+        .cast("long").alias("missing_accuracy"),
+        F.min("log_date").alias("first_date"),
+        F.max("log_date").alias("last_date"))

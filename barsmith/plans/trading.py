@@ -62,3 +62,8 @@ def result_table_scan(spark: SparkSession, root: str, name: str = "signal_log")
     if name in schemas.INPUT_SCHEMAS:
         schema = schemas.INPUT_SCHEMAS[name]
     return tables.result_table(spark, root, name, schema)
+
+
+def signal_log_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: logged rows, copies, non-standard signals, unreadable prices, missing accuracy."""
+    return Tr.log_quality(tables.signal_log(spark, root))

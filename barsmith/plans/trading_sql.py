@@ -90,3 +90,13 @@ LEFT JOIN (SELECT ticker, count(*) AS trades, sum(pnl) AS total_pnl,
   ON s.ticker = t.ticker"""
 
 RESULT_TABLE_SCAN = "SELECT * FROM signal_log"
+
+SIGNAL_LOG_QUALITY = f"""
+SELECT ticker, count(*) AS log_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM signal_log) d
+                   WHERE d.ticker = s.ticker) AS copies,
+       count(*) FILTER (WHERE signal NOT IN ('BUY', 'SELL')) AS other_signals,
+       count(*) FILTER (WHERE {PRICE} IS NULL) AS unparsed_prices,
+       count(*) FILTER (WHERE accuracy IS NULL) AS missing_accuracy,
+       min(log_date) AS first_date, max(log_date) AS last_date
+FROM signal_log s GROUP BY ticker"""
