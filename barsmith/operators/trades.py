@@ -54,13 +54,18 @@ def ordered_log(log: DataFrame) -> DataFrame:
                     "signal", price_from_text(F.col("close_text")).alias("price"), "accuracy"))
 
 
-def effective_events(events: DataFrame, key: str, order: list[str], signal: str = "signal"
+def _keys(key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def effective_events(events: DataFrame, key, order: list[str], signal: str = "signal"
                      ) -> DataFrame:
     """BUY/SELL rows that change the position, with the row that follows each.
 
-    ``events`` must hold only rows whose signal is exactly ``BUY`` or ``SELL``.
+    ``events`` must hold only rows whose signal is exactly ``BUY`` or ``SELL``;
+    ``key`` is one column or a list of columns identifying a series.
     """
-    w = Window.partitionBy(key).orderBy(*order)
+    w = Window.partitionBy(*_keys(key)).orderBy(*order)
     eff = (events.withColumn("_prev", F.lag(signal, 1, "SELL").over(w))
            .where(F.col(signal) != F.col("_prev")).drop("_prev"))
     return eff.withColumns({
@@ -69,17 +74,22 @@ def effective_events(events: DataFrame, key: str, order: list[str], signal: str
     })
 
 
-def pair_round_trips(events: DataFrame, key: str, order: list[str], date: str, price: str,
-                     signal: str = "signal") -> DataFrame:
-    """Closed long round trips per ``key``: entry, exit and ``pnl = exit - entry``."""
-    w = Window.partitionBy(key).orderBy(*order)
+def pair_round_trips(events: DataFrame, key, order: list[str], date: str, price: str,
+                     signal: str = "signal", keep=()) -> DataFrame:
+    """Closed long round trips per ``key``: entry, exit and ``pnl = exit - entry``.
+
+    The first key column is reported as ``ticker``; columns in ``keep`` are
+    carried through.
+    """
+    keys = _keys(key)
+    w = Window.partitionBy(*keys).orderBy(*order)
     eff = effective_events(events, key, order, signal).withColumns({
         "_exit_date": F.lead(date).over(w),
         "_exit_price": F.lead(price).over(w),
     })
     trips = eff.where((F.col(signal) == "BUY") & (F.col("_next_signal") == "SELL"))
     return trips.select(
-        F.col(key).alias("ticker"),
+        F.col(keys[0]).alias("ticker"), *keep,
         ((F.col("_n") + F.lit(1)) / F.lit(2)).cast("long").alias("trip_no"),
         F.col(date).alias("entry_date"), F.col(price).alias("entry_price"),
         F.col("_exit_date").alias("exit_date"), F.col("_exit_price").alias("exit_price"),
@@ -174,3 +184,44 @@ def log_quality(log: DataFrame) -> DataFrame:
         .cast("long").alias("missing_accuracy"),
         F.min("log_date").alias("first_date"),
         F.max("log_date").alias("last_date"))
+
+
+def threshold_sweep(features: DataFrame, settings: list[tuple[float, float]]) -> DataFrame:
+    """Rule backtest per (buy_below, sell_above) setting over every ticker.
+
+    ``features`` carries ticker, bar_date, close, rsi, ema20 and ema50;
+    ``settings`` is a short fixed list of threshold pairs, so each bar fans
+    out to a constant number of rows (an ``explode`` of a literal array, no
+    join).  Each setting's rule signals are paired per ticker as a trade
+    log; the result has one row per setting with tickers that signalled,
+    signals, trades, total profit and win ratio.
+    """
+    grid = F.array(*[F.struct(F.lit(float(b)).alias("buy_below"),
+                              F.lit(float(s)).alias("sell_above")) for b, s in settings])
+    flagged = (features.select("ticker", "bar_date", "close", "rsi", "ema20", "ema50")
+               .withColumn("_t", F.explode(grid))
+               .select("*", "_t.buy_below", "_t.sell_above").drop("_t"))
+    buy = F.coalesce((F.col("rsi") < F.col("buy_below")) & (F.col("ema20") > F.col("ema50")),
+                     F.lit(False))
+    sell = F.coalesce((F.col("rsi") > F.col("sell_above")) & (F.col("ema20") < F.col("ema50")),
+                      F.lit(False))
+    signals = (flagged.where(buy | sell)
+               .withColumn("signal", F.when(buy, F.lit("BUY")).otherwise(F.lit("SELL"))))
+    keys = ["ticker", "buy_below", "sell_above"]
+    trips = pair_round_trips(signals, keys, ["bar_date"], "bar_date", "close",
+                             keep=("buy_below", "sell_above"))
+    per = ["buy_below", "sell_above"]
+    s = signals.groupBy(*per).agg(F.countDistinct("ticker").alias("tickers"),
+                                  F.count(F.lit(1)).alias("signals"))
+    t = trips.groupBy(*per).agg(F.count(F.lit(1)).alias("_n"),
+                                F.count_if(F.col("pnl") > 0).alias("_w"), F.sum("pnl").alias("_p"))
+    all_settings = features.sparkSession.createDataFrame(
+        [(float(b), float(x)) for b, x in settings], "buy_below double, sell_above double")
+    return (all_settings.join(s, per, "left").join(t, per, "left")
+            .select(*per,
+                    F.coalesce("tickers", F.lit(0)).cast("long").alias("tickers"),
+                    F.coalesce("signals", F.lit(0)).cast("long").alias("signals"),
+                    F.coalesce("_n", F.lit(0)).cast("long").alias("trades"),
+                    F.coalesce("_p", F.lit(0.0)).alias("total_pnl"),
+                    F.coalesce(F.lit(100.0) * F.col("_w") / F.col("_n"), F.lit(0.0))
+                    .alias("win_ratio_pct")))

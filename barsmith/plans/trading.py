@@ -67,3 +67,16 @@ def result_table_scan(spark: SparkSession, root: str, name: str = "signal_log")
 def signal_log_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker: logged rows, copies, non-standard signals, unreadable prices, missing accuracy."""
     return Tr.log_quality(tables.signal_log(spark, root))
+
+
+# RSI thresholds compared by the sweep: the rule's defaults (40/60) and the
+# classic oversold/overbought levels (30/70), with the levels in between.
+SWEEP_BUY_BELOW = [30.0, 35.0, 40.0]
+SWEEP_SELL_ABOVE = [60.0, 65.0, 70.0]
+
+
+def rule_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Rule backtest over every clean bar for each pair of RSI thresholds."""
+    from barsmith.operators.indicators import indicator_frame
+    settings = [(b, s) for b in SWEEP_BUY_BELOW for s in SWEEP_SELL_ABOVE]
+    return Tr.threshold_sweep(indicator_frame(market.clean_history(spark, root)), settings)

@@ -100,3 +100,32 @@ SELECT ticker, count(*) AS log_rows,
        count(*) FILTER (WHERE accuracy IS NULL) AS missing_accuracy,
        min(log_date) AS first_date, max(log_date) AS last_date
 FROM signal_log s GROUP BY ticker"""
+
+RULE_THRESHOLD_SWEEP = f"""WITH {HISTORY_FEATURES_CTE},
+settings AS (
+  SELECT CAST(b AS DOUBLE) AS buy_below, CAST(s AS DOUBLE) AS sell_above
+  FROM (VALUES (30), (35), (40)) x(b) CROSS JOIN (VALUES (60), (65), (70)) y(s)),
+sig AS (
+  SELECT f.ticker, f.bar_date, f.close, t.buy_below, t.sell_above,
+         CASE WHEN coalesce(f.rsi < t.buy_below AND f.ema20 > f.ema50, false) THEN 'BUY' ELSE 'SELL' END AS signal
+  FROM features f CROSS JOIN settings t
+  WHERE coalesce(f.rsi < t.buy_below AND f.ema20 > f.ema50, false)
+     OR coalesce(f.rsi > t.sell_above AND f.ema20 < f.ema50, false)),
+eff AS (
+  SELECT * FROM (
+    SELECT *, coalesce(lag(signal) OVER w, 'SELL') AS prev FROM sig
+    WINDOW w AS (PARTITION BY ticker, buy_below, sell_above ORDER BY bar_date))
+  WHERE signal <> prev),
+nx AS (
+  SELECT *, lead(signal) OVER w AS next_signal, lead(close) OVER w AS exit_price FROM eff
+  WINDOW w AS (PARTITION BY ticker, buy_below, sell_above ORDER BY bar_date)),
+trips AS (SELECT buy_below, sell_above, exit_price - close AS pnl FROM nx
+          WHERE signal = 'BUY' AND next_signal = 'SELL')
+SELECT t.buy_below, t.sell_above,
+       (SELECT count(DISTINCT ticker) FROM sig s WHERE s.buy_below = t.buy_below AND s.sell_above = t.sell_above) AS tickers,
+       (SELECT count(*) FROM sig s WHERE s.buy_below = t.buy_below AND s.sell_above = t.sell_above) AS signals,
+       (SELECT count(*) FROM trips p WHERE p.buy_below = t.buy_below AND p.sell_above = t.sell_above) AS trades,
+       coalesce((SELECT sum(pnl) FROM trips p WHERE p.buy_below = t.buy_below AND p.sell_above = t.sell_above), 0.0) AS total_pnl,
+       coalesce(100.0 * (SELECT count(*) FROM trips p WHERE p.buy_below = t.buy_below AND p.sell_above = t.sell_above AND pnl > 0)
+         / nullif((SELECT count(*) FROM trips p WHERE p.buy_below = t.buy_below AND p.sell_above = t.sell_above), 0), 0.0) AS win_ratio_pct
+FROM settings t"""

@@ -50,6 +50,7 @@ CASES = [
     (trading.rule_backtest_summary, trading_sql.RULE_BACKTEST_SUMMARY),
     (trading.result_table_scan, trading_sql.RESULT_TABLE_SCAN),
     (trading.signal_log_quality, trading_sql.SIGNAL_LOG_QUALITY),
+    (trading.rule_threshold_sweep, trading_sql.RULE_THRESHOLD_SWEEP),
 ]
 
 
