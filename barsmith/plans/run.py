@@ -240,11 +240,22 @@ def bar_upsert(spark: SparkSession, root: str, cut=None, table_dir: str | None =
     return table.clean()
 
 
-def feature_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Compute features for every clean bar and store them partitioned by ticker."""
+def feature_build(spark: SparkSession, root: str, out_dir: str | None = None,
+                  buckets: int | None = None) -> DataFrame:
+    """Compute features for every clean bar and store them partitioned by ticker.
+
+    One folder per ticker lets the daily run read just the tickers it needs.
+    For universes of millions of tickers pass ``buckets`` to partition by
+    ``ticker_bucket = pmod(xxhash64(ticker), buckets)`` instead, which keeps
+    the folder count fixed while a ticker's rows still sit in one folder.
+    """
     out_dir = out_dir or scoped_dir(spark, "feature_build", root)
     ft = feature_table(market.clean_history(spark, root))
-    ft.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(f"{out_dir}/features")
+    part = "ticker"
+    if buckets:
+        part = "ticker_bucket"
+        ft = ft.withColumn(part, F.pmod(F.xxhash64("ticker"), F.lit(int(buckets))))
+    ft.repartition(part).write.mode("overwrite").partitionBy(part).parquet(f"{out_dir}/features")
     stored = spark.read.parquet(f"{out_dir}/features")
     return stored.select(*schemas.FEATURE_COLUMNS)
 

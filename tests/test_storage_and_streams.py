@@ -94,3 +94,12 @@ def test_feature_build_is_partitioned_by_ticker(spark, data_dir, tmp_path):
     parts = [p.name for p in (tmp_path / "f" / "features").iterdir() if p.name.startswith("ticker=")]
     assert len(parts) == out.select("ticker").distinct().count()
     assert out.where(F.col("buy_signal").isNull()).count() == 0
+
+
+def test_feature_build_bucketed_layout(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    a = run.feature_build(spark, root, out_dir=str(tmp_path / "t"))
+    b = run.feature_build(spark, root, out_dir=str(tmp_path / "b"), buckets=4)
+    assert rows(a.select("ticker", "bar_date", "rsi")) == rows(b.select("ticker", "bar_date", "rsi"))
+    parts = [p.name for p in (tmp_path / "b" / "features").iterdir() if p.name.startswith("ticker_bucket=")]
+    assert 1 <= len(parts) <= 4
