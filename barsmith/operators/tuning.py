@@ -116,7 +116,7 @@ def fold_scores(fold_rows: DataFrame, grid: dict = GRID, chunks: int = 9,
     spread = fold_rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))) \
         .withColumn("n_chunks", F.lit(chunks))
     cols = [*D.SET_KEY, "fold", "chunk", "n_chunks", "rn", "role", "label", *feature_cols]
-    n = task_slots(fold_rows.sparkSession)
+    n = 4 * task_slots(fold_rows.sparkSession)
     return (spread.select(*cols).repartition(n, *D.SET_KEY, "fold", "chunk")
             .groupBy(*D.SET_KEY, "fold", "chunk")
             .applyInPandas(_score_fold(fams, base, list(feature_cols)), SCORE_SCHEMA))
