@@ -103,3 +103,20 @@ def test_feature_build_bucketed_layout(spark, data_dir, tmp_path):
     assert rows(a.select("ticker", "bar_date", "rsi")) == rows(b.select("ticker", "bar_date", "rsi"))
     parts = [p.name for p in (tmp_path / "b" / "features").iterdir() if p.name.startswith("ticker_bucket=")]
     assert 1 <= len(parts) <= 4
+
+
+def test_backfill_carries_state_between_days(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    store = RunStore(spark, str(tmp_path / "backfill"))
+    run.backfill_replay(spark, root, days=2, store=store).collect()
+    snaps = store.read("last_state", run.STATE_SNAPSHOT)
+    ids = sorted(r.run_id for r in snaps.select("run_id").distinct().collect())
+    assert len(ids) == 2 and ids[0] < ids[1]
+    # The second day's state starts from the first day's snapshot.
+    first = {r.ticker: r.last_close for r in snaps.where(F.col("run_id") == ids[0]).collect()}
+    job = run.DailyRun(spark, run.Inputs.from_root(spark, root), store)
+    before_second = {r.ticker: r.last_close for r in job.state_before(ids[1]).collect()}
+    assert before_second == first
+    logs = rows(store.read("signal_log", run._no_run_id(run.schemas.SIGNAL_LOG)))
+    run.backfill_replay(spark, root, days=2, store=store).collect()
+    assert rows(store.read("signal_log", run._no_run_id(run.schemas.SIGNAL_LOG))) == logs
