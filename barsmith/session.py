@@ -112,12 +112,20 @@ def ensure_worker_imports(spark: SparkSession) -> None:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """Partitions for CPU-heavy per-ticker steps (windows, grouped fits).
+    """Partitions for CPU-heavy per-ticker window steps: two per core.
 
-    ``max(cores, spark.sql.shuffle.partitions)``.  Adaptive execution would
-    coalesce a small shuffle in front of such a step into one task; an
-    explicit partition count keeps every core busy, and a cluster session
-    with more shuffle partitions gets more of them.
+    Adaptive execution would coalesce a small shuffle in front of such a
+    step into one task; an explicit count tied to the cluster's cores keeps
+    every core busy, grows with the executors, and does not multiply tiny
+    tasks when the shuffle-partition setting is large.
     """
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(spark.sparkContext.defaultParallelism, shuffle)
+    return 2 * spark.sparkContext.defaultParallelism
+
+
+def fit_slots(spark: SparkSession) -> int:
+    """Partitions for grouped Python model work: four per core.
+
+    Each task starts Python work, so a few partitions per core balance
+    uneven groups without paying for hundreds of near-empty tasks.
+    """
+    return 4 * spark.sparkContext.defaultParallelism
