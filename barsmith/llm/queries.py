@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.llm import bpe, language, packing, quality, toxicity
+from barsmith.llm import bpe, language, packing, quality, simhash, toxicity
 from barsmith.llm.batches import with_text_columns
 from barsmith.llm.exact_dedup import DedupStore
 from barsmith.llm.samples import fold
@@ -90,3 +90,10 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_path: str | None =
         return list(zip(*rows, strict=True))
 
     return with_text_columns(docs, ["doc_id"], fields, digests)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the smallest document linked to it by similar ones."""
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"), words=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        "component_id")
