@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.llm import bpe, language, packing, quality, simhash, toxicity
+from barsmith.llm import bpe, language, packing, quality, sharding, simhash, spotsigs, toxicity
 from barsmith.llm.batches import with_text_columns
 from barsmith.llm.exact_dedup import DedupStore
 from barsmith.llm.samples import fold
@@ -97,3 +97,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), words=3, distance=2)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document in 24 shards of near equal size."""
+    dealt = sharding.assign_shards(read_table(spark, folder, "documents"), 24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                        "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document beside that of an edited copy and of the next document."""
+    return spotsigs.compare_with_edits(read_table(spark, folder, "documents"))
