@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barsmith.llm import bpe, language, packing, quality, sharding, simhash, spotsigs, toxicity
+from barsmith.llm import (
+    bpe,
+    language,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    spotsigs,
+    toxicity,
+)
 from barsmith.llm.batches import with_text_columns
 from barsmith.llm.exact_dedup import DedupStore
 from barsmith.llm.samples import fold
@@ -109,3 +119,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document beside that of an edited copy and of the next document."""
     return spotsigs.compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document the numbers of its lines that repeat an earlier line, from 0."""
+    docs = read_table(spark, folder, "documents")
+    removed = line_dedup.repeated_lines(docs, similarity=0.8).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("line")).alias("removed_lines"))
+    return docs.select("doc_id").distinct().join(removed, "doc_id", "left").select(
+        "doc_id", F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
