@@ -20,10 +20,17 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, per_class: int,
     holds at most ``classes * per_class`` texts of ``max_chars`` characters.
     Null labels, null texts and longer texts are left out of the fit.
     """
-    known = labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
+    known = (labels.where(F.col("label").isNotNull() & F.col("doc_id").isNotNull())
+             .withColumn("_draw", F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))))
     totals = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "label").withColumn("_rank", F.row_number().over(order))
+    # Of a large class only about twice the rows that are wanted take part in the ranking.
+    for label, rows in totals.items():
+        share = 2 * per_class / rows
+        if share < 1:
+            known = known.where((F.col("label") != F.lit(label))
+                                | (F.col("_draw") < int(share * (1 << 40))))
+    order = Window.partitionBy("label").orderBy("_draw", "doc_id")
+    chosen = (known.withColumn("_rank", F.row_number().over(order))
               .where(F.col("_rank") <= per_class).select("doc_id", "label"))
     rows = (docs.select("doc_id", "text")
             .where(F.col("text").isNotNull() & (F.length("text") <= max_chars))
