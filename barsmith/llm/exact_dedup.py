@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.session import warehouse_dir
+from barsmith.session import ensure_checkpointing, warehouse_dir
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -39,6 +39,7 @@ class DedupStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None,
                  digest: Callable[[Column], Column] = sha256):
+        ensure_checkpointing(spark)
         self.spark, self.digest = spark, digest
         self.folder = folder or f"{warehouse_dir(spark)}/exact_dedup/{uuid.uuid4().hex}"
 
@@ -59,6 +60,8 @@ class DedupStore:
         # The state store is chosen by a session setting; the caller's session keeps its own.
         session = self.spark.newSession()
         session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+        # Many small stores would each reserve disk they never fill.
+        session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
         session.conf.set("spark.sql.shuffle.partitions",
                          self.spark.conf.get("spark.sql.shuffle.partitions"))
         arriving = session.readStream.schema(self.documents().schema) \
@@ -84,7 +87,7 @@ class DedupStore:
         copies = (self.documents()
                   .select("digest", F.col("locator").alias("own"),
                           normalised(F.col("row.text")).alias("text"))
-                  .join(repeated, "digest"))
+                  .join(repeated, "digest").checkpoint())
         first = copies.where("own = locator").select("digest", F.col("text").alias("first_text"))
         return (copies.where("own != locator").join(first, "digest")
                 .where("text != first_text").select("digest").distinct())
