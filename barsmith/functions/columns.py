@@ -50,14 +50,20 @@ def no_negative_zero(c: Column) -> Column:
 def shortest_decimal(c: Column) -> Column:
     """Shortest round-trip decimal text of a double, always with a fractional digit.
 
-    ``120.0``, ``12.5``; values Spark would print in E-notation are written
-    out in plain positional form instead.
+    ``120.0``, ``12.5``.  Where Spark prints an exponent, the decimal point is
+    moved within the digits instead, so no digit is lost at any magnitude.
     """
     text = c.cast("string")
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(c.isNull(), F.lit(None).cast("string")) \
-        .when(text.contains("E"), plain).otherwise(text)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    mantissa = F.regexp_replace(F.substring_index(text, "E", 1), r"^-|\.0$", "")
+    digits = F.regexp_replace(mantissa, r"\.", "")
+    power = F.substring_index(text, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0"))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))) \
+        .otherwise(text)
 
 
 def two_decimals(c: Column) -> Column:

@@ -5,7 +5,7 @@ Raw bars can arrive twice, be corrected later (another row for the same
 prices.  The *current version* of a bar is its latest delivery; a current
 version with any missing price or volume is rejected, all others are clean.
 
-Versions are resolved with one hash aggregate keyed by ``(ticker, bar_date)``
+Versions are resolved with one aggregate keyed by ``(ticker, bar_date)``
 taking the maximum of a struct ordered by ``(ingested_at, source, close,
 volume, ...)``.  The partial aggregate runs before the shuffle, so a key with
 many redeliveries collapses map-side instead of landing on one task.

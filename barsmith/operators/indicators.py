@@ -16,7 +16,7 @@ the usual scale (the factor cancels in ADX).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from barsmith.functions.columns import (EPS, no_negative_zero, ratio_change, roll, running,
                                         trailing)
 from barsmith.functions.ewm import BlockLayout, block_rows, decay, share_block
-from barsmith.session import task_slots
 
 
 @dataclass(frozen=True)
@@ -46,7 +45,6 @@ class IndicatorParams:
     return_periods: tuple[int, ...] = (1, 5)
     volatility_period: int = 10
     zscore_period: int = 20
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
 
 DEFAULT = IndicatorParams()
@@ -67,9 +65,8 @@ def indicator_frame(bars: DataFrame, key: str = "ticker", order: str = "bar_date
                     p: IndicatorParams = DEFAULT) -> DataFrame:
     """Bars with every indicator column appended.
 
-    The series are hash-partitioned by ``key`` into :func:`task_slots`
-    partitions (the one shuffle the windows need), so the window work
-    spreads over every core even when the table is small.
+    The windows share one shuffle by ``key``, whose partitions follow the
+    session's shuffle setting and the size of the data.
 
     ``bars`` must hold one row per ``(key, order)`` with non-null ``open``,
     ``high``, ``low``, ``close`` and ``volume``.  Internal helper columns
@@ -86,8 +83,7 @@ def indicator_frame(bars: DataFrame, key: str = "ticker", order: str = "bar_date
     ws = main.series  # every later window orders like this: one shared sort
 
     rn = F.row_number().over(Window.partitionBy(key).orderBy(order))
-    spread = bars.repartition(task_slots(bars.sparkSession), key)
-    df = spread.withColumn("_rn", rn)
+    df = bars.withColumn("_rn", rn)
     cols = {}
     for lay in {id(v): v for v in layouts.values()}.values():
         cols.update(lay.columns(_c("_rn")))
@@ -204,25 +200,5 @@ def indicator_frame(bars: DataFrame, key: str = "ticker", order: str = "bar_date
     return df.drop(*[c for c in df.columns if c.startswith("_") and c not in keep_internal])
 
 
-def series_window(key: str = "ticker", order: str = "bar_date", block: int | None = None):
-    """The window spec ``indicator_frame``'s output is sorted by (for follow-up windows)."""
-    lay = BlockLayout(key, order, block or block_rows([max(DEFAULT.ema_spans)]), prefix="_e0")
-    return lay.series
-
-
-def rsi_only(bars: DataFrame, key: str = "ticker", order: str = "bar_date",
-             period: int = 14) -> DataFrame:
-    """RSI on simple means without the rest of the indicator set."""
-    w = Window.partitionBy(key).orderBy(order)
-    pc = F.lag("close", 1).over(w)
-    df = bars.withColumn("_pc", pc)
-    change = _c("close") - _c("_pc")
-    gain = F.when(_c("_pc").isNotNull(), F.greatest(change, F.lit(0.0)))
-    loss = F.when(_c("_pc").isNotNull(), F.greatest(-change, F.lit(0.0)))
-    df = df.withColumns({"_g": roll(F.avg, gain, w, period), "_l": roll(F.avg, loss, w, period)})
-    return df.withColumn("rsi", F.when(_c("_g").isNotNull(), F.lit(100.0) - F.lit(100.0) / (
-        F.lit(1.0) + _c("_g") / (_c("_l") + F.lit(EPS))))).drop("_pc", "_g", "_l")
-
-
-__all__ = ["IndicatorParams", "DEFAULT", "indicator_frame", "series_window", "rsi_only",
+__all__ = ["IndicatorParams", "DEFAULT", "indicator_frame",
            "INDICATOR_COLUMNS", "trailing", "decay"]

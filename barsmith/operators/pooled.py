@@ -20,19 +20,18 @@ from barsmith.operators.metrics import classification_metrics
 from barsmith.schemas import FEATURES, SIDES
 
 
-def side_weights(rows: DataFrame) -> DataFrame:
-    return (rows.groupBy("side")
-            .agg(F.count_if(F.col("label") == 0).alias("_neg"),
-                 F.count_if(F.col("label") == 1).alias("_pos"))
-            .select("side", (F.col("_neg") / F.greatest(F.lit(1), F.col("_pos")))
-                    .cast("double").alias("_w")))
+def side_weight(rows: DataFrame) -> float:
+    """Negatives over positives of one side's rows."""
+    n = rows.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+    return n[0] / max(1, n[1])
 
 
 def fit_pooled(rows: DataFrame, side: str, max_iter: int = 200, seed: int = 42,
                checkpoint_interval: int = 10):
     """Fit the pooled model of one side on its train rows (rows carry ``split``)."""
-    data = rows.where((F.col("side") == side)).join(side_weights(rows), "side")
-    data = data.withColumn("_weight", F.when(F.col("label") == 1, F.col("_w")).otherwise(F.lit(1.0)))
+    data = rows.where(F.col("side") == side)
+    data = data.withColumn("_weight", F.when(F.col("label") == 1, F.lit(side_weight(data)))
+                           .otherwise(F.lit(1.0)))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="_features").transform(data)
     gbt = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="_weight",
                         maxIter=max_iter, stepSize=0.05, maxDepth=5, subsamplingRate=0.5,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from barsmith.operators import datasets as D
 from barsmith.operators.boosting import BoostParams, fit
 from barsmith.schemas import FEATURES
-from barsmith.session import ensure_worker_imports, fit_slots
+from barsmith.session import ensure_worker_imports
 
 # The search space: values per setting.
 GRID = {
@@ -116,8 +116,7 @@ def fold_scores(fold_rows: DataFrame, grid: dict = GRID, chunks: int = 9,
     spread = fold_rows.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))) \
         .withColumn("n_chunks", F.lit(chunks))
     cols = [*D.SET_KEY, "fold", "chunk", "n_chunks", "rn", "role", "label", *feature_cols]
-    n = fit_slots(fold_rows.sparkSession)
-    return (spread.select(*cols).repartition(n, *D.SET_KEY, "fold", "chunk")
+    return (spread.select(*cols)
             .groupBy(*D.SET_KEY, "fold", "chunk")
             .applyInPandas(_score_fold(fams, base, list(feature_cols)), SCORE_SCHEMA))
 

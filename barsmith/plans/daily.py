@@ -14,14 +14,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith import schemas
 from barsmith.operators import bars as B
 from barsmith.operators import datasets as D
 from barsmith.operators import decisions as Dc
 from barsmith.operators import state as St
 from barsmith.operators.metrics import classification_metrics
 from barsmith.plans import market, training
-from barsmith.session import ensure_worker_imports
+from barsmith.session import ensure_worker_imports, scoped_dir
 from barsmith.sources import tables
+from barsmith.sources.store import RunStore
 
 log = logging.getLogger("barsmith.daily")
 
@@ -77,9 +79,15 @@ def default_state_run_id(spark: SparkSession, root: str) -> int:
     return int(top or 0) + 1
 
 
-def last_close_state(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+def last_close_state(spark: SparkSession, root: str, run_id: int | None = None,
+                     store: RunStore | None = None) -> DataFrame:
+    """The run state after a run, stored as that run's snapshot; call it after the other outputs."""
     run_id = run_id if run_id is not None else default_state_run_id(spark, root)
-    return St.next_state(tables.last_state(spark, root), change_gate(spark, root), run_id)
+    store = store or RunStore(spark, scoped_dir(spark, "last_close_state", root))
+    after = St.next_state(tables.last_state(spark, root), change_gate(spark, root), run_id)
+    store.write_run("last_state", run_id, after.withColumnRenamed("run_id", "written_by"))
+    return store.read_run("last_state", run_id, schemas.STATE_SNAPSHOT).select(
+        "ticker", "last_close", F.col("written_by").alias("run_id"))
 
 
 def _warn_partition(rows) -> None:
@@ -100,13 +108,12 @@ def run_ticker_status(spark: SparkSession, root: str, as_of: dt.date | None = No
     u = universe(spark, root)
     latest = latest_clean(spark, root)
     passing = St.change_gate(latest, u, tables.last_state(spark, root))
-    signals = trade_signal(spark, root, as_of).select("ticker", "signal")
-    alerts = alert_selection(spark, root, as_of).select("ticker", F.col("side").alias("alert_side"))
+    decided = decision_rows(spark, root, as_of).select(
+        "ticker", Dc.signal_of().alias("signal"), Dc.alert_side().alias("alert_side"))
     j = (u.select("ticker")
          .join(latest.select("ticker", "close"), "ticker", "left")
          .join(passing.select("ticker", F.lit(True).alias("_pass")), "ticker", "left")
-         .join(signals, "ticker", "left")
-         .join(alerts, "ticker", "left"))
+         .join(decided, "ticker", "left"))
     status = (F.when(F.col("close").isNull(), F.lit("no_bars"))
               .when(F.col("_pass").isNull(), F.lit("unchanged"))
               .otherwise(F.lit("processed")))
@@ -114,5 +121,5 @@ def run_ticker_status(spark: SparkSession, root: str, as_of: dt.date | None = No
                    F.when(status == "processed", F.col("signal")).alias("signal"),
                    F.when(status == "processed", F.col("alert_side")).alias("alert_side"))
     if warn:
-        warn_missing(out.where(F.col("status") == "no_bars"))
+        warn_missing(B.tickers_without_bars(u, latest))
     return out

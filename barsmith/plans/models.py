@@ -14,12 +14,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsmith import schemas
 from barsmith.operators import datasets as D
 from barsmith.operators import models as Mo
 from barsmith.operators.decisions import model_metrics_rows
 from barsmith.operators.metrics import METRICS, classification_metrics
 from barsmith.plans import daily, market
 from barsmith.session import scoped_dir
+from barsmith.sources.store import RunStore
 
 SET = D.SET_KEY
 
@@ -47,10 +49,6 @@ class ModelRun:
     def scores(self, models: DataFrame | None = None) -> DataFrame:
         return Mo.score_rows(self.rows, models if models is not None else self.fitted())
 
-    def latest_rows(self) -> DataFrame:
-        return (self.ts.join(self.gate.where("eligible").select(*SET), SET, "left_semi")
-                .groupBy(*SET).agg(F.max("bar_date").alias("bar_date")))
-
     def all_latest_rows(self) -> DataFrame:
         return self.ts.groupBy(*SET).agg(F.max("bar_date").alias("bar_date"))
 
@@ -68,8 +66,10 @@ def fit_status(spark, root, as_of=None):
     return ModelRun(spark, root, as_of).status
 
 
-def model_fit(spark, root, as_of=None):
-    return ModelRun(spark, root, as_of).models()
+def model_fit(spark, root, as_of=None, out_dir: str | None = None):
+    """Fit every ticker's Buy and Sell model and store them by ticker and side."""
+    out_dir = out_dir or scoped_dir(spark, "model_fit", root)
+    return _store(ModelRun(spark, root, as_of).models(), f"{out_dir}/models")
 
 
 def model_scores(spark, root, as_of=None):
@@ -88,9 +88,20 @@ def next_bar_prediction(spark, root, as_of=None):
     return Mo.next_bar_predictions(sets, scores, run.all_latest_rows(), test_accuracy(scores))
 
 
-def model_metrics_report(spark, root, as_of=None, scores: DataFrame | None = None):
+def model_metrics_report(spark, root, as_of=None, scores: DataFrame | None = None,
+                         run_id: int | None = None, store: RunStore | None = None):
+    """Metrics of the fitted models, added to the metrics history as rows of ``run_id``.
+
+    The run id defaults to that of the day's daily run, so a day counts once.
+    """
+    from barsmith.plans.run import daily_run_id
+    as_of = market.resolve_as_of(spark, root, as_of)
+    run_id = run_id if run_id is not None else daily_run_id(as_of)
+    store = store or RunStore(spark, scoped_dir(spark, "model_metrics_report", root))
     scores = scores if scores is not None else model_scores(spark, root, as_of)
-    return model_metrics_rows(daily.latest_in_lookback(spark, root, as_of), model_metrics(scores))
+    store.write_run("model_metrics", run_id, model_metrics_rows(
+        daily.latest_in_lookback(spark, root, as_of), model_metrics(scores)))
+    return store.read_run("model_metrics", run_id, schemas.MODEL_METRICS).drop("run_id")
 
 
 def train_job(run: ModelRun, out_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -36,15 +36,25 @@ log = logging.getLogger("barsmith.run")
 
 TRADE_LOG_COLUMNS = ["run_id", "log_date", "ticker", "signal", "close", "accuracy"]
 
-# A state snapshot stored per run: each ticker's close and the run that wrote it.
-STATE_SNAPSHOT = schemas._struct("ticker string, last_close double, written_by bigint")
-
 
 def run_id_for(day: dt.date, attempt: int = 1) -> int:
     """Run id ``yyyymmdd * 100 + attempt``."""
     return int(day.strftime("%Y%m%d")) * 100 + attempt
 
 
+def daily_run_id(as_of: dt.date) -> int:
+    """Run id of the daily run over bars up to ``as_of``: it runs on the day after."""
+    return run_id_for(as_of + dt.timedelta(days=1))
+
+
+def with_stored_runs(seed: DataFrame, store: RunStore) -> DataFrame:
+    """The trade log: ``seed`` rows but for runs that the store replaced, and the store's runs."""
+    replaced = store.run_ids("signal_log")
+    stored = store.read("signal_log", _no_run_id(schemas.SIGNAL_LOG))
+    kept = seed.where(~F.col("run_id").isin(replaced) | F.col("run_id").isNull()) if replaced else seed
+    return kept.unionByName(stored, allowMissingColumns=True).select(*schemas.SIGNAL_LOG.fieldNames())
+
+
 def next_run_id(log: DataFrame) -> int:
     """One above the greatest run_id of a trade log (1 for an empty log)."""
     top = log.agg(F.max("run_id")).first()[0]
@@ -74,7 +84,7 @@ class DailyRun:
     # -- stored state and log ------------------------------------------------
     def state_before(self, run_id: int) -> DataFrame:
         """The latest state snapshot of an earlier run, else the seed state."""
-        snaps = self.store.read("last_state", STATE_SNAPSHOT).where(F.col("run_id") < run_id)
+        snaps = self.store.read("last_state", schemas.STATE_SNAPSHOT).where(F.col("run_id") < run_id)
         top = snaps.agg(F.max("run_id")).first()[0]
         if top is None:
             return self.inputs.seed_state.select("ticker", "last_close", "run_id")
@@ -82,10 +92,18 @@ class DailyRun:
             "ticker", "last_close", F.col("written_by").alias("run_id"))
 
     def stored_log(self, run_id: int) -> DataFrame:
-        """Seed log rows of earlier runs plus this store's runs up to ``run_id``."""
-        seed = self.inputs.seed_log.where(F.col("run_id") < run_id)
-        runs = self.store.read("signal_log", _no_run_id(schemas.SIGNAL_LOG))
-        return seed.unionByName(runs.where(F.col("run_id") <= run_id))
+        """Trade-log rows of all runs up to ``run_id``."""
+        return with_stored_runs(self.inputs.seed_log, self.store).where(F.col("run_id") <= run_id)
+
+    def clear(self, run_id: int, state: DataFrame) -> None:
+        """Replace what an earlier attempt of ``run_id`` stored by nothing; state stays as before it."""
+        spark, st = self.spark, self.store
+        for table in ("signal_log", "model_metrics", "summary_pnl", "win_ratio"):
+            if st.has_run(table, run_id):
+                st.write_run(table, run_id,
+                             spark.createDataFrame([], _no_run_id(schemas.RESULT_SCHEMAS[table])))
+        if st.has_run("last_state", run_id):
+            st.write_run("last_state", run_id, state.withColumnRenamed("run_id", "written_by"))
 
     # -- the job -------------------------------------------------------------
     def run(self, run_id: int, as_of: dt.date | None = None,
@@ -97,7 +115,9 @@ class DailyRun:
         if tickers is not None:
             universe = universe.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
         raw = B.for_universe(B.in_lookback(self.inputs.bars, as_of, self.months), universe)
-        clean = B.clean_bars(raw)
+        clean_path = scoped_path(st, "clean_bars", run_id)
+        B.clean_bars(raw).write.mode("overwrite").parquet(clean_path)
+        clean = spark.read.parquet(clean_path)
         warn_missing(B.tickers_without_bars(universe, clean))
         latest = B.latest_bars(clean)
         state = self.state_before(run_id)
@@ -107,6 +127,7 @@ class DailyRun:
         passing = spark.read.parquet(gate_path)
         if passing.isEmpty():
             log.info("run %s: no ticker changed; nothing written", run_id)
+            self.clear(run_id, state)
             return spark.createDataFrame([], schemas.TRADE_LOG)
 
         bars_in = clean.join(passing.select("ticker"), "ticker", "left_semi")
@@ -136,7 +157,10 @@ class DailyRun:
         alerts = Dc.alert_messages(Dc.alert_selection(dec)).select(
             F.lit(run_id).cast("long").alias("run_id"), "ticker", "side", "message")
         st.write_if_absent("alert_outbox", run_id, alerts)
-        st.write_run("last_state", run_id, St.next_state(state, passing, run_id)
+        # A ticker whose model failed keeps its state, so the next run takes it up again.
+        failed = models.where(F.col("status") == "failed").select("ticker").distinct()
+        done = passing.join(failed, "ticker", "left_anti")
+        st.write_run("last_state", run_id, St.next_state(state, done, run_id)
                      .withColumnRenamed("run_id", "written_by"))
         return self.trade_log(run_id)
 
@@ -160,9 +184,14 @@ def default_store(spark: SparkSession, job: str, root: str) -> RunStore:
 
 def daily_signal_run(spark: SparkSession, root: str, run_id: int | None = None,
                      as_of: dt.date | None = None, store: RunStore | None = None) -> DataFrame:
-    """Entry point of the daily job for one run_id and as_of."""
+    """Entry point of the daily job for one run_id and as_of.
+
+    By default ``as_of`` is the latest bar's day and the run id follows from it,
+    so each day's run keeps its own rows.
+    """
     inputs = Inputs.from_root(spark, root)
-    run_id = run_id if run_id is not None else next_run_id(inputs.seed_log)
+    as_of = as_of or B.latest_bar_date(inputs.bars)
+    run_id = run_id if run_id is not None else daily_run_id(as_of)
     store = store or default_store(spark, "daily_signal_run", root)
     return DailyRun(spark, inputs, store).run(run_id, as_of)
 
@@ -175,28 +204,29 @@ def trading_days(bars: DataFrame, start: dt.date, end: dt.date) -> list[dt.date]
 
 
 def backfill_replay(spark: SparkSession, root: str, start: dt.date | None = None,
-                    end: dt.date | None = None, days: int = 3,
-                    store: RunStore | None = None) -> DataFrame:
+                    end: dt.date | None = None, store: RunStore | None = None) -> DataFrame:
     """Replay the daily run for every trading day in ``[start, end]``, in order.
 
-    Each day is one full run whose state, log and reports carry into the
-    next.  Without a range, the last ``days`` trading days of the table are
-    replayed.  Returns the trade-log rows of all replayed runs.
+    Each day is one full run whose state, log and reports carry into the next,
+    so the days cannot run side by side.  By default every trading day after
+    the newest day of the stored log is replayed, which is where the log stops.
+    The first day sees only log rows and states of earlier runs.  Returns the
+    trade-log rows of all replayed runs.
     """
     inputs = Inputs.from_root(spark, root)
     end = end or B.latest_bar_date(inputs.bars)
     if start is None:
-        recent = (inputs.bars.where(F.col("bar_date") <= F.lit(end)).select("bar_date").distinct()
-                  .orderBy(F.col("bar_date").desc()).limit(days).collect())
-        start = min(r[0] for r in recent)
+        newest = inputs.seed_log.agg(F.max("log_date")).first()[0]
+        start = newest + dt.timedelta(days=1) if newest else inputs.bars.agg(F.min("bar_date")).first()[0]
     store = store or default_store(spark, "backfill_replay", root)
+    days = trading_days(inputs.bars, start, end) if end else []
+    run_ids = [daily_run_id(day) for day in days]
+    if days:
+        inputs.seed_log = inputs.seed_log.where(F.col("log_date") < F.lit(days[0]))
+        inputs.seed_state = inputs.seed_state.where(F.col("run_id") < run_ids[0])
     job = DailyRun(spark, inputs, store)
-    base = next_run_id(inputs.seed_log)
-    run_ids = []
-    for i, day in enumerate(trading_days(inputs.bars, start, end)):
-        rid = max(run_id_for(day + dt.timedelta(days=1)), base + i)
-        job.run(rid, day)
-        run_ids.append(rid)
+    for run_id, day in zip(run_ids, days, strict=True):
+        job.run(run_id, day)
     out = store.read("signal_log", _no_run_id(schemas.SIGNAL_LOG)).where(F.col("run_id").isin(run_ids))
     return out.select("run_id", "log_date", "ticker", "signal",
                       F.col("close_text").cast("double").alias("close"), "accuracy")
@@ -207,14 +237,16 @@ def backfill_replay(spark: SparkSession, root: str, start: dt.date | None = None
 def bar_ingest(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Read raw bars with the declared schema, store the clean table and the quarantine.
 
-    The clean table is maintained by upsert, so rerunning on the same input
-    leaves it unchanged.
+    The stored table is replaced as a whole, so it holds what the input holds;
+    ``bar_upsert`` merges new arrivals.  The quarantine is taken from the stored
+    versions.
     """
     table_dir = table_dir or scoped_dir(spark, "bar_ingest", root)
-    raw = tables.price_bars(spark, root)
     table = BarTable(spark, f"{table_dir}/clean_bars")
-    table.upsert(raw)
-    B.quarantined_bars(raw).write.mode("overwrite").parquet(f"{table_dir}/bar_quarantine")
+    table.replace(tables.price_bars(spark, root))
+    (table.raw().where(~F.col("live")).withColumn("reason", B.rejection_reason())
+     .select(*B.CLEAN_COLUMNS, "reason").write.mode("overwrite")
+     .parquet(f"{table_dir}/bar_quarantine"))
     return table.clean()
 
 
@@ -255,17 +287,23 @@ def feature_build(spark: SparkSession, root: str, out_dir: str | None = None,
     if buckets:
         part = "ticker_bucket"
         ft = ft.withColumn(part, F.pmod(F.xxhash64("ticker"), F.lit(int(buckets))))
-    ft.repartition(part).write.mode("overwrite").partitionBy(part).parquet(f"{out_dir}/features")
-    stored = spark.read.parquet(f"{out_dir}/features")
+    # The windows have already brought each ticker's rows together.
+    (ft.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(part)
+     .parquet(f"{out_dir}/features"))
+    # A declared schema keeps tickers such as 0700 as text.
+    stored = spark.read.schema(ft.schema).parquet(f"{out_dir}/features")
     return stored.select(*schemas.FEATURE_COLUMNS)
 
 
 def performance_report(spark: SparkSession, root: str, run_id: int | None = None,
                        store: RunStore | None = None) -> DataFrame:
-    """Pair the stored log into round trips; store the summary and per-ticker win ratios."""
-    log_df = tables.signal_log(spark, root)
-    run_id = run_id if run_id is not None else next_run_id(log_df)
+    """Pair the stored log into round trips; store the summary and per-ticker win ratios.
+
+    With the ``store`` of other jobs, the log includes the runs they stored.
+    """
     store = store or default_store(spark, "performance_report", root)
+    log_df = with_stored_runs(tables.signal_log(spark, root), store)
+    run_id = run_id if run_id is not None else next_run_id(log_df)
     trips = Tr.log_round_trips(log_df)
     store.write_run("summary_pnl", run_id, Tr.pnl_summary(trips))
     store.write_run("win_ratio", run_id, Tr.win_ratio(log_df, trips))
@@ -287,9 +325,7 @@ def append_log(spark: SparkSession, root: str, run_id: int | None = None,
     new = signals.select(F.col("date").alias("log_date"), "ticker", "signal",
                          shortest_decimal(F.col("close")).alias("close_text"), "accuracy")
     store.write_run("signal_log", run_id, new)
-    stored = store.read("signal_log", _no_run_id(schemas.SIGNAL_LOG))
-    return (seed.where(F.col("run_id") != run_id).unionByName(stored, allowMissingColumns=True)
-            .select(*schemas.SIGNAL_LOG.fieldNames()))
+    return with_stored_runs(seed, store)
 
 
 def alert_outbox(spark: SparkSession, root: str, run_id: int | None = None,
@@ -305,12 +341,10 @@ def alert_outbox(spark: SparkSession, root: str, run_id: int | None = None,
     store = store or default_store(spark, "alert_outbox", root)
     if not store.has_run("signal_log", run_id):
         append_log(spark, root, run_id, store)
-    if not store.has_run("summary_pnl", run_id):
-        full = seed.where(F.col("run_id") != run_id).unionByName(
-            store.read("signal_log", _no_run_id(schemas.SIGNAL_LOG)))
-        trips = Tr.log_round_trips(full)
-        store.write_run("summary_pnl", run_id, Tr.pnl_summary(trips))
-        store.write_run("win_ratio", run_id, Tr.win_ratio(full, trips))
+    full = with_stored_runs(seed, store)
+    trips = Tr.log_round_trips(full)
+    store.write_if_absent("summary_pnl", run_id, Tr.pnl_summary(trips))
+    store.write_if_absent("win_ratio", run_id, Tr.win_ratio(full, trips))
     alerts = daily.alert_text(spark, root).select(
         F.lit(run_id).cast("long").alias("run_id"), "ticker", "side", "message")
     store.write_if_absent("alert_outbox", run_id, alerts)

@@ -9,7 +9,9 @@ from barsmith import schemas
 from barsmith.functions.columns import price_from_text as _price
 from barsmith.operators import trades as Tr
 from barsmith.plans import market
+from barsmith.plans.run import with_stored_runs
 from barsmith.sources import tables
+from barsmith.sources.store import RunStore
 
 
 def price_from_text(spark: SparkSession, root: str) -> DataFrame:
@@ -53,11 +55,18 @@ def rule_backtest_summary(spark: SparkSession, root: str) -> DataFrame:
     return Tr.backtest_summary(signals, Tr.backtest_trips(signals))
 
 
-def result_table_scan(spark: SparkSession, root: str, name: str = "signal_log") -> DataFrame:
+def result_table_scan(spark: SparkSession, root: str, name: str = "signal_log",
+                      store: RunStore | None = None) -> DataFrame:
     """Rows of the named table under ``root``; a missing table reads as empty.
 
-    Names without a declared schema of their own read with the trade-log schema.
+    With a run ``store``, the rows that its runs stored, and for the trade log
+    those of ``root`` too.  Names without a declared schema of their own read
+    with the trade-log schema.
     """
+    if store and name == "signal_log":
+        return with_stored_runs(tables.signal_log(spark, root), store)
+    if store:
+        return store.read(name, schemas.RESULT_SCHEMAS.get(name, schemas.SIGNAL_LOG))
     schema = schemas.RESULT_SCHEMAS.get(name, schemas.SIGNAL_LOG)
     if name in schemas.INPUT_SCHEMAS:
         schema = schemas.INPUT_SCHEMAS[name]

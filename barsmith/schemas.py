@@ -81,7 +81,8 @@ WIN_RATIO = _struct("ticker string, win_ratio_pct double")
 
 ALERT_OUTBOX = _struct("run_id bigint, ticker string, side string, message string")
 
-STATE = _struct("ticker string, last_close double, run_id bigint")
+# A state snapshot stored per run: each ticker's close and the run that wrote it.
+STATE_SNAPSHOT = _struct("ticker string, last_close double, written_by bigint")
 
 # Result tables a run stores, by name; each also carries its run_id.
 RESULT_SCHEMAS = {
@@ -90,5 +91,5 @@ RESULT_SCHEMAS = {
     "summary_pnl": SUMMARY_PNL,
     "win_ratio": WIN_RATIO,
     "alert_outbox": ALERT_OUTBOX,
-    "last_state": STATE,
+    "last_state": STATE_SNAPSHOT,
 }

@@ -22,8 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Windows and model fits do much work on few bytes: keep small partitions apart.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Skip per-call call-site capture in PySpark; the feature plans make
     # hundreds of column-function calls.
@@ -45,7 +46,8 @@ def build_session(master: str | None = None, app_name: str = "barsmith",
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Pin the runtime settings the library depends on for an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize",
+                   RECOMMENDED_CONF["spark.sql.adaptive.coalescePartitions.minPartitionSize"])
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -62,13 +64,16 @@ def warehouse_dir(spark: SparkSession) -> str:
     """Folder for tables the library writes, as named by the session.
 
     ``barsmith.warehouse`` wins; otherwise a ``barsmith`` folder inside the
-    session's checkpoint folder, else inside the session's table warehouse
-    (``spark.sql.warehouse.dir``).
+    session's checkpoint folder.  Only a session without a cluster may fall
+    back to its table warehouse (``spark.sql.warehouse.dir``), which is a local
+    folder by default.
     """
     value = spark.conf.get(WAREHOUSE_CONF, None)
     if value:
         return value.rstrip("/")
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    base = checkpoint_dir(spark)
+    if not base and spark.sparkContext.master.startswith("local"):
+        base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
         raise RuntimeError(
             "no storage folder: set barsmith.warehouse or spark.checkpoint.dir")
@@ -109,23 +114,3 @@ def ensure_worker_imports(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if pkg_parent not in paths:
         env["PYTHONPATH"] = os.pathsep.join([pkg_parent, *paths])
-
-
-def task_slots(spark: SparkSession) -> int:
-    """Partitions for CPU-heavy per-ticker window steps: two per core.
-
-    Adaptive execution would coalesce a small shuffle in front of such a
-    step into one task; an explicit count tied to the cluster's cores keeps
-    every core busy, grows with the executors, and does not multiply tiny
-    tasks when the shuffle-partition setting is large.
-    """
-    return 2 * spark.sparkContext.defaultParallelism
-
-
-def fit_slots(spark: SparkSession) -> int:
-    """Partitions for grouped Python model work: four per core.
-
-    Each task starts Python work, so a few partitions per core balance
-    uneven groups without paying for hundreds of near-empty tasks.
-    """
-    return 4 * spark.sparkContext.defaultParallelism

@@ -52,6 +52,14 @@ class RunStore:
     def has_run(self, table: str, run_id: int) -> bool:
         return path_exists(self.spark, self.path(table, run_id) + "/_SUCCESS")
 
+    def run_ids(self, table: str) -> list[int]:
+        """Runs that ``table`` holds, those without rows included."""
+        if not path_exists(self.spark, self.path(table)):
+            return []
+        fs, folder = _fs(self.spark, self.path(table))
+        names = [f.getPath().getName() for f in fs.listStatus(folder)]
+        return sorted(int(n.removeprefix("run_id=")) for n in names if n.startswith("run_id="))
+
     def write_run(self, table: str, run_id: int, df: DataFrame) -> None:
         """Replace run ``run_id`` of ``table`` with ``df`` (zero rows allowed)."""
         cols = [c for c in df.columns if c != "run_id"]
@@ -117,6 +125,10 @@ BAR_TABLE_SCHEMA = T.StructType([
 ])
 
 
+# Bars of one month that one task writes.
+ROWS_PER_FILE = 1_000_000
+
+
 def bar_month() -> Column:
     return F.trunc("bar_date", "month")
 
@@ -140,25 +152,40 @@ class BarTable:
         """Accepted current versions: the table as readers see it."""
         return self.raw().where(F.col("live")).select(*B.CLEAN_COLUMNS)
 
+    def replace(self, load: DataFrame) -> None:
+        """Make the table hold exactly the current versions of a load of raw bars."""
+        stage = self._stage(incoming_versions(load))
+        self._write(self.spark.read.parquet(stage), "static")
+        self._drop(stage)
+
+    def _stage(self, rows: DataFrame) -> str:
+        stage = f"{self.path}_staging/{uuid.uuid4().hex}"
+        rows.write.parquet(stage)
+        return stage
+
+    def _drop(self, stage: str) -> None:
+        fs, path = _fs(self.spark, stage)
+        fs.delete(path, True)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        """Write staged rows by month; a month with many rows is shared out by ticker."""
+        out = rows.select(*BAR_TABLE_COLUMNS).withColumn("bar_month", bar_month())
+        largest = out.groupBy("bar_month").count().agg(F.max("count")).first()[0] or 0
+        share = F.pmod(F.xxhash64("ticker"), F.lit(1 + largest // ROWS_PER_FILE))
+        (out.repartition("bar_month", share).write.mode("overwrite")
+         .option("partitionOverwriteMode", mode).partitionBy("bar_month").parquet(self.path))
+
     def upsert(self, load: DataFrame) -> None:
         """Merge a load of raw bars; later versions replace stored ones, replays change nothing."""
-        incoming = incoming_versions(load)
-        stage = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        incoming.write.mode("overwrite").parquet(stage)
+        stage = self._stage(incoming_versions(load))
         incoming = self.spark.read.parquet(stage)
         months = incoming.select(bar_month().alias("bar_month")).distinct()
         stored = self.stored().join(months, "bar_month", "left_semi").select(*BAR_TABLE_COLUMNS)
         merged = merge_versions(stored, incoming)
-        merged.write.mode("overwrite").parquet(stage + "-merged")
-        out = (self.spark.read.parquet(stage + "-merged").select(*BAR_TABLE_COLUMNS)
-               .withColumn("bar_month", bar_month()))
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (out.repartition("bar_month").write.mode("overwrite").partitionBy("bar_month")
-         .parquet(self.path))
-        fs, p = _fs(self.spark, stage)
-        fs.delete(p, True)
-        fs2, p2 = _fs(self.spark, stage + "-merged")
-        fs2.delete(p2, True)
+        merged_stage = self._stage(merged)
+        self._write(self.spark.read.parquet(merged_stage), "dynamic")
+        self._drop(stage)
+        self._drop(merged_stage)
 
 
 class VersionedTable:

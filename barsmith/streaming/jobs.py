@@ -26,12 +26,13 @@ DAILY_TICK_BARS = schemas._struct(
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None
                 ) -> DataFrame:
-    """One input table read as a stream, typed by its declared schema."""
-    reader = (spark.readStream.schema(schemas.INPUT_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """One input table, a file or a folder of files, read as a stream with its declared schema."""
+    path = tables.table_path(root, name)
+    reader = spark.readStream.schema(schemas.INPUT_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    # The stream reader takes a plain path for a folder; as a pattern it may also be one file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -66,61 +67,66 @@ def tick_bar_stream(spark: SparkSession, root: str, out_dir: str | None = None)
 # --- the change gate with keyed state -------------------------------------------------
 
 GATE_OUT = schemas._struct("ticker string, bar_date date, close double, last_close double")
-GATE_STATE = schemas._struct("last_close double, has_close boolean, versions string")
+GATE_FAILURES = schemas._struct("ticker string, error string")
+GATE_ROWS = T.StructType([*GATE_OUT, GATE_FAILURES["error"]])
+GATE_STATE = schemas._struct("last_close double, has_close boolean, versions string, waiting string")
 _VERSION_FIELDS = ["ingested_at", "source", "close", "volume", "open", "high", "low"]
 
 
-def _version_key(v):
-    """Sort key of a stored version: ingested_at, source, close, volume... NULL lowest."""
-    return tuple((x is not None, x if x is not None else 0) for x in v)
+def newest_versions(bars: pd.DataFrame) -> pd.DataFrame:
+    """The current version of each bar date: latest arrival, ties by source, close and volume."""
+    return (bars.sort_values(_VERSION_FIELDS, na_position="first")
+            .drop_duplicates("bar_date", keep="last").sort_values("bar_date"))
 
 
 def gate_step(key, frames, state):
-    """Per ticker: fold the batch's bars into the stored versions and test the latest close."""
-    (ticker,) = key
-    if state.exists:
-        last_close, has_close, text = state.get
-        versions = json.loads(text)
-    else:
-        last_close, has_close, versions = None, False, {}
-    seed = None
+    """Per ticker: fold the batch's bars into the stored versions and test the latest close.
+
+    If that fails, the ticker keeps its state, the bars wait for the next batch
+    and the error is reported as a row.
+    """
+    last_close, has_close, stored, waiting = state.get if state.exists else (None, False, None, None)
+    arrived = pd.concat([*_from_text(waiting), *frames], ignore_index=True)
     try:
-        for pdf in frames:
-            if seed is None and "seed_close" in pdf and pdf["seed_close"].notna().any():
-                seed = float(pdf["seed_close"].dropna().iloc[0])
-            for row in pdf.itertuples(index=False):
-                v = [None if pd.isna(getattr(row, f)) else getattr(row, f) for f in _VERSION_FIELDS]
-                v[0] = int(pd.Timestamp(v[0]).value // 1000)
-                v[3] = None if v[3] is None else int(v[3])
-                day = str(row.bar_date)
-                old = versions.get(day)
-                if old is None or _version_key(v) > _version_key(old):
-                    versions[day] = v
-        if not state.exists and seed is not None:
-            last_close, has_close = seed, True
-        clean = [d for d, v in versions.items() if all(x is not None for x in v[2:])]
-        out = []
-        if clean:
-            day = max(clean)
-            close = float(versions[day][2])
-            if not has_close or last_close != close:
-                out.append({"ticker": ticker, "bar_date": dt.date.fromisoformat(day),
-                            "close": close, "last_close": last_close if has_close else None})
-                last_close, has_close = close, True
-    except Exception:
-        # Leave the state of a ticker whose batch failed exactly as it was.
+        if not state.exists and arrived["seed_close"].notna().any():
+            last_close, has_close = float(arrived["seed_close"].dropna().iloc[0]), True
+        bars = arrived[["bar_date", *_VERSION_FIELDS]].assign(
+            bar_date=arrived["bar_date"].astype(str),
+            ingested_at=pd.to_datetime(arrived["ingested_at"], format="mixed")
+            .astype("datetime64[us]").astype("int64"))
+        bars = pd.concat([*_from_text(stored), bars], ignore_index=True)
+        numbers = {c: pd.to_numeric(bars[c]) for c in _VERSION_FIELDS if c != "source"}
+        versions = newest_versions(bars.assign(**numbers))
+        clean = versions.dropna(subset=["open", "high", "low", "close", "volume"])
+    except Exception as error:
+        state.update((last_close, has_close, stored, _as_text(arrived)))
+        yield pd.DataFrame([[key[0], None, None, None, repr(error)]], columns=GATE_ROWS.fieldNames())
         return
-    state.update((last_close, has_close, json.dumps(versions)))
-    if out:
-        yield pd.DataFrame(out, columns=GATE_OUT.fieldNames())
+    passed = len(clean) and (not has_close or last_close != clean["close"].iloc[-1])
+    if passed:
+        latest = clean.iloc[-1]
+        yield pd.DataFrame([[key[0], dt.date.fromisoformat(latest["bar_date"]), float(latest["close"]),
+                             last_close if has_close else None, None]], columns=GATE_ROWS.fieldNames())
+        last_close, has_close = float(latest["close"]), True
+    state.update((last_close, has_close, _as_text(versions), None))
+
+
+def _as_text(rows: pd.DataFrame) -> str:
+    plain = rows.astype(object).where(rows.notna(), None)
+    return json.dumps(plain.to_dict("list"), default=lambda v: v.item() if hasattr(v, "item") else str(v))
+
+
+def _from_text(text: str | None) -> list[pd.DataFrame]:
+    return [pd.DataFrame(json.loads(text))] if text else []
 
 
 def change_gate_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Pass a ticker whenever its latest clean close differs from the close it last passed.
 
     State per ticker starts from ``last_state`` and lives in the stream's
-    checkpoint; each batch's passes are stored per batch.  Returns each
-    ticker's latest pass.
+    checkpoint; each batch's passes are stored per batch, and tickers that could
+    not be processed in a ``failures`` table beside them.  Returns each ticker's
+    latest pass.
     """
     out_dir = out_dir or scoped_dir(spark, "change_gate_stream", root)
     ensure_worker_imports(spark)
@@ -129,10 +135,17 @@ def change_gate_stream(spark: SparkSession, root: str, out_dir: str | None = Non
     bars = B.normalize_nan(read_stream(spark, root, "price_bars"))
     bars = bars.join(universe, "ticker", "left_semi").join(seed, "ticker", "left")
     passes = bars.groupBy("ticker").applyInPandasWithState(
-        gate_step, GATE_OUT, GATE_STATE, "append", GroupStateTimeout.NoTimeout)
+        gate_step, GATE_ROWS, GATE_STATE, "append", GroupStateTimeout.NoTimeout)
     table = VersionedTable(spark, f"{out_dir}/passes", ["ticker"], GATE_OUT)
-    _run(passes.writeStream.outputMode("append").foreachBatch(
-        lambda df, batch_id: table.write(batch_id, df)), f"{out_dir}/_checkpoint")
+    failures = VersionedTable(spark, f"{out_dir}/failures", ["ticker"], GATE_FAILURES)
+
+    def save(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        table.write(batch_id, batch.where(F.col("error").isNull()))
+        failures.write(batch_id, batch.where(F.col("error").isNotNull()))
+        batch.unpersist()
+
+    _run(passes.writeStream.outputMode("append").foreachBatch(save), f"{out_dir}/_checkpoint")
     return table.read()
 
 
@@ -143,7 +156,8 @@ def daily_signal_stream(spark: SparkSession, root: str, out_dir: str | None = No
     """Run the daily job once per arriving batch of bars.
 
     Each batch is stored with the bars that arrived before it; the run for
-    batch ``N`` has run_id ``base + N`` (``base`` one above the stored log),
+    batch ``N`` has run_id ``base + N`` (``base`` is one above the stored log when
+    the stream first starts, and is kept beside its checkpoint),
     ``as_of`` the latest bar_date so far, and considers only tickers present
     in the batch.  Its state is the previous batch's snapshot.  Writes are
     per run_id, so a replayed batch replaces its own rows.
@@ -152,7 +166,10 @@ def daily_signal_stream(spark: SparkSession, root: str, out_dir: str | None = No
     store = RunStore(spark, f"{out_dir}/store")
     arrived_path = f"{out_dir}/arrived"
     seed_log = tables.signal_log(spark, root)
-    base = next_run_id(seed_log)
+    base_path = f"{out_dir}/first_run_id"
+    if not tables.path_exists(spark, f"{base_path}/_SUCCESS"):
+        spark.range(next_run_id(seed_log), next_run_id(seed_log) + 1).write.mode("overwrite").parquet(base_path)
+    base = spark.read.parquet(base_path).first()[0]
     watchlist, seed_state = tables.watchlist(spark, root), tables.last_state(spark, root)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:

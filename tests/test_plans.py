@@ -12,7 +12,7 @@ def test_feature_plan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(bar_date), GreaterThanOrEqual(bar_date" in plan
 
 
-def test_signal_days_scan_prunes_columns(spark, data_dir):
-    plan = market.signal_days(spark, f"{data_dir}/sf0.001")._jdf.queryExecution() \
-        .executedPlan().toString()
-    assert "source:string" in plan or "ReadSchema" in plan
+def test_latest_bar_scan_prunes_columns(spark, data_dir):
+    plan = market.bar_clean(spark, f"{data_dir}/sf0.001").select("ticker", "close")._jdf \
+        .queryExecution().executedPlan().toString()
+    assert "ingested_at" not in plan.split("ReadSchema:")[1]

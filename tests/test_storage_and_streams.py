@@ -80,7 +80,7 @@ def test_daily_run_rerun_replaces_and_stream_matches(spark, data_dir, tmp_path):
     passing = {r.ticker: (r.bar_date, r.close) for r in daily.change_gate(spark, root).collect()}
     for r in first:
         assert r.ticker in passing and passing[r.ticker] == (r.log_date, r.close)
-    snapshots = store.read("last_state", run.STATE_SNAPSHOT)
+    snapshots = store.read("last_state", run.schemas.STATE_SNAPSHOT)
     assert snapshots.select("run_id").distinct().count() == 1
     streamed = streams.daily_signal_stream(spark, root, out_dir=str(tmp_path / "stream"))
     keyed = sorted((r.ticker, r.log_date, r.close) for r in streamed.collect())
@@ -108,8 +108,8 @@ def test_feature_build_bucketed_layout(spark, data_dir, tmp_path):
 def test_backfill_carries_state_between_days(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     store = RunStore(spark, str(tmp_path / "backfill"))
-    run.backfill_replay(spark, root, days=2, store=store).collect()
-    snaps = store.read("last_state", run.STATE_SNAPSHOT)
+    run.backfill_replay(spark, root, store=store).collect()
+    snaps = store.read("last_state", run.schemas.STATE_SNAPSHOT)
     ids = sorted(r.run_id for r in snaps.select("run_id").distinct().collect())
     assert len(ids) == 2 and ids[0] < ids[1]
     # The second day's state starts from the first day's snapshot.
@@ -118,5 +118,5 @@ def test_backfill_carries_state_between_days(spark, data_dir, tmp_path):
     before_second = {r.ticker: r.last_close for r in job.state_before(ids[1]).collect()}
     assert before_second == first
     logs = rows(store.read("signal_log", run._no_run_id(run.schemas.SIGNAL_LOG)))
-    run.backfill_replay(spark, root, days=2, store=store).collect()
+    run.backfill_replay(spark, root, store=store).collect()
     assert rows(store.read("signal_log", run._no_run_id(run.schemas.SIGNAL_LOG))) == logs
