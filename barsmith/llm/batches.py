@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from barsmith.session import warehouse_dir
+
 # Texts worked on together; bounds the working arrays of a task whatever the batch holds.
 SLICE_BYTES = 4_000_000
 
@@ -60,3 +63,10 @@ def keep_texts(docs: DataFrame, accepts: Callable[[list[str | None]], list]) ->
                 yield batch.slice(start, end - start).filter(mask)
 
     return docs.mapInArrow(run, docs.schema)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder: computed once, and not again when an executor is lost."""
+    path = f"{warehouse_dir(rows.sparkSession)}/steps/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

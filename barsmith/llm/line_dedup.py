@@ -3,26 +3,27 @@
 An exact set-similarity join over the lines' word sets.  Equal sets are brought
 together first.  Each set's words are ordered from rare to common; two sets that
 are similar enough share a word among the first few (the prefix), so only sets
-with a common prefix word are compared, and of those only pairs whose lengths
-and word positions still allow the similarity.  What remains is verified on the
-words themselves, and the later line of each matching pair goes.
+with a common prefix word are compared, and of those only pairs whose lengths,
+word positions and word parities still allow the similarity.  What remains is
+verified on the words themselves, and the later line of each matching pair goes.
+
+Large groups of similar lines are thinned before that join: each line is first
+compared with the earliest line of its most common prefix words, and a line that
+matches there needs no other partner.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import slices
-from barsmith.session import ensure_checkpointing
+from barsmith.llm.batches import slices, stored
 
 # Word counts are kept per hash bucket, so their size is fixed; buckets only steer the order.
-BUCKET_BITS = 18
+BUCKET_BITS = 23
 
 
 class WordHashes(dict):
@@ -39,96 +40,130 @@ _HASHES = WordHashes()
 
 
 def line_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and line number of each line with words, then line index and hash of each word."""
-    row, number, counts, words = [], [], [], []
+    """Text and line number of each line with words, how many different words it has, and their hashes."""
+    row, number, sizes, words = [], [], [], []
     for i, text in enumerate(texts):
         for k, line in enumerate((text or "").encode("utf-8", "replace").lower().split(b"\n")):
-            own = line.split()
+            own = set(line.split())
             if own:
                 row.append(i)
                 number.append(k)
-                counts.append(len(own))
+                sizes.append(len(own))
                 words.extend(map(_HASHES.__getitem__, own))
-    line = np.repeat(np.arange(len(row)), np.array(counts, dtype=np.int64))
-    return np.array(row, np.int64), np.array(number, np.int32), line, np.array(words, np.uint64)
+    return (np.array(row, np.int64), np.array(number, np.int32), np.array(sizes, np.int64),
+            np.array(words, np.uint64))
 
 
-def word_counts(docs: DataFrame) -> np.ndarray:
-    """How many words of all lines fall into each hash bucket."""
+def word_levels(docs: DataFrame) -> np.ndarray:
+    """How common the words of each hash bucket are: 0 for at most one line, then by quarter powers of two."""
     def run(batches):
-        total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for start, end in slices(texts):
-                words = line_words(texts[start:end])[3]
-                total += np.bincount(words >> np.uint64(64 - BUCKET_BITS), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+                words = line_words(texts[start:end])[3] >> np.uint64(64 - BUCKET_BITS)
+                used, n = np.unique(words, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used.astype(np.int32)), pa.array(n)], ["bucket", "n"])
 
-    counted = docs.select("text").mapInArrow(run, "bucket long, n long")
-    found = counted.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    counted = docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(
+        F.sum("n").alias("n")).where("n > 1")
+    found = counted.select("bucket", F.least(F.lit(255), F.ceil(4 * F.log2("n"))).cast("short").alias("level")).toArrow()
+    levels = np.zeros(1 << BUCKET_BITS, dtype=np.uint8)
+    levels[found["bucket"].to_numpy()] = found["level"].to_numpy()
+    return levels
 
 
-def line_sets(docs: DataFrame, counts: np.ndarray, similarity: float) -> DataFrame:
-    """Each line's word set: its digest, its size and its prefix.
+def line_sets(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFrame:
+    """Each line's word set: its digest, size, prefix and parities.
 
-    Prefix words that occur once in the corpus cannot be shared and are null.
+    Words of a single line cannot be shared; they come first in the prefix and
+    are only counted (``alone``).  Bit i of the 128 parities tells whether an odd
+    number of the set's words has a hash that ends in i.
     """
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, words int, " \
-             "digest binary, prefix array<bigint>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, line int, digest binary, " \
+             "words int, alone int, even long, odd long, prefix array<bigint>"
 
     def run(batches):
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in slices(texts):
-                row, number, line, words = line_words(texts[start:end])
-                often = counts[words >> np.uint64(64 - BUCKET_BITS)]
-                order = np.lexsort((words, often, line))
-                line, words, often = line[order], words[order], often[order]
-                new = np.append(True, (line[1:] != line[:-1]) | (words[1:] != words[:-1]))[:len(line)]
-                line, words, often = line[new], words[new], often[new]
-                size = np.bincount(line, minlength=len(row))
+                row, number, size, words = line_words(texts[start:end])
+                if not len(row):
+                    continue
+                line = np.repeat(np.arange(len(row)), size)
+                level = levels[words >> np.uint64(64 - BUCKET_BITS)]
+                rank = (level.astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8))
+                order = np.lexsort((rank, line))
+                words, level = words[order], level[order]
                 first = np.cumsum(size) - size
                 data = words.tobytes()
                 digests = [xxhash.xxh3_128_digest(data[8 * a:8 * (a + n)])
                            for a, n in zip(first.tolist(), size.tolist(), strict=True)]
+                bit = np.uint64(1) << ((words >> np.uint64(1)) & np.uint64(63))
+                side = (words & np.uint64(1)).astype(bool)
+                even = np.bitwise_xor.reduceat(np.where(side, np.uint64(0), bit), first)
+                odd = np.bitwise_xor.reduceat(np.where(side, bit, np.uint64(0)), first)
                 length = size - np.ceil(similarity * size - 1e-9).astype(np.int64) + 1
                 inside = np.arange(len(line)) - first[line] < length[line]
-                prefix = pa.ListArray.from_arrays(
-                    pa.array(np.append(0, np.cumsum(length)), pa.int32()),
-                    pa.array(words[inside].view(np.int64), mask=often[inside] == 1))
+                shared = inside & (level > 0)
+                listed = np.add.reduceat(shared, first, dtype=np.int64)
+                prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(listed)), pa.int32()),
+                                                  pa.array(words[shared].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(row + start)), pa.array(number),
-                     pa.array(size, pa.int32()), pa.array(digests, pa.binary()), prefix],
-                    ["doc_id", "line", "words", "digest", "prefix"])
+                     pa.array(digests, pa.binary()), pa.array(size, pa.int32()),
+                     pa.array(length - listed, pa.int32()), pa.array(even.view(np.int64)),
+                     pa.array(odd.view(np.int64)), prefix],
+                    ["doc_id", "line", "digest", "words", "alone", "even", "odd", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def may_match(similarity: float) -> Column:
+    """Whether sizes and parities of the sets ``a`` and ``b`` still allow the similarity."""
+    differing = F.bit_count(F.col("a.even").bitwiseXOR(F.col("b.even"))) \
+        + F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd")))
+    total = F.col("a.words") + F.col("b.words")
+    return ((F.least("a.words", "b.words") >= similarity * F.greatest("a.words", "b.words") - 1e-9)
+            & (differing <= (1 - similarity) / (1 + similarity) * total + 1e-9))
+
+
+def earlier(a: str, b: str) -> Column:
+    return (F.col(f"{a}.doc_id") < F.col(f"{b}.doc_id")) | (
+        (F.col(f"{a}.doc_id") == F.col(f"{b}.doc_id")) & (F.col(f"{a}.line") < F.col(f"{b}.line")))
+
+
+def line_pairs(joined: DataFrame) -> DataFrame:
+    """The distinct pairs of lines in a join of ``a`` and ``b``."""
+    return joined.select(F.col("a.doc_id").alias("doc_a"), F.col("a.line").alias("line_a"),
+                         F.col("b.doc_id").alias("doc_b"), F.col("b.line").alias("line_b")).distinct()
+
+
+def first_candidates(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each set with the earliest one that lists the same word among its two most common."""
+    about = ["doc_id", "line", "words", "even", "odd"]
+    rows = sets.select(*about, F.explode(F.slice(F.reverse("prefix"), 1, 2)).alias("word"))
+    heads = rows.groupBy("word").agg(F.min(F.struct(*about)).alias("head"), F.count("*").alias("n"))
+    heads = heads.where("n > 1").select("word", "head.*")
+    return line_pairs(heads.alias("a").join(rows.alias("b"), (F.col("a.word") == F.col("b.word"))
+                                            & earlier("a", "b") & may_match(similarity)))
+
+
 def candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of set ids that share a prefix word and may be similar by length and position.
+    """Pairs of an open set and an earlier one that share a prefix word and may be similar.
 
-    Lengths fall into steps of 1 / similarity, so partners are at most one step
-    apart; each set is listed under its own step (``home``) and the next.
+    ``after`` is the number of a set's words from the shared one on, negative for
+    sets that are not open.
     """
-    step = F.floor(F.log(F.col("words")) / math.log(1 / similarity) + 1e-9).cast("int")
-    rows = (sets.select("id", "words", step.alias("step"), F.posexplode("prefix").alias("at", "word"))
-            .where("word is not null")
-            .select("id", "words", "at", F.col("step"), "word", F.explode(F.array(F.lit(0), F.lit(1))).alias("up"))
-            .select("id", F.xxhash64("word", F.col("step") + F.col("up")).alias("key"),
-                    (F.col("words") * 1048576 + F.col("at") * 2 + F.col("up")).alias("place")))
-    size = lambda side: F.floor(F.col(f"{side}.place") / 1048576)
-    after = lambda side: size(side) - F.floor(F.col(f"{side}.place") % 1048576 / 2)
-    home = lambda side: F.col(f"{side}.place") % 2 == 0
-    least = F.ceil(similarity / (1 + similarity) * (size("a") + size("b")) - 1e-9)
-    return (rows.alias("a").join(rows.alias("b"), (F.col("a.key") == F.col("b.key"))
-                                 & (F.col("a.id") < F.col("b.id")) & (home("a") | home("b"))
-                                 & (F.least(after("a"), after("b")) >= least)
-                                 & (F.least(size("a"), size("b")) >= similarity * F.greatest(size("a"), size("b")) - 1e-9))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
+    rows = sets.select("doc_id", "line", "words", "even", "odd", "open", "alone",
+                       F.posexplode("prefix").alias("at", "word"))
+    rows = rows.select("word", "doc_id", "line", "words", "even", "odd",
+                       F.when(F.col("open"), F.col("words") - F.col("alone") - F.col("at"))
+                       .otherwise(F.col("alone") + F.col("at") - F.col("words")).alias("after"))
+    least = F.ceil(similarity / (1 + similarity) * (F.col("a.words") + F.col("b.words")) - 1e-9)
+    return line_pairs(rows.alias("a").join(
+        rows.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.after") >= least)
+        & (F.abs("a.after") >= least) & may_match(similarity) & earlier("a", "b")))
 
 
 def word_set(line: Column) -> Column:
@@ -137,35 +172,42 @@ def word_set(line: Column) -> Column:
     return F.array_distinct(F.filter(words, lambda w: w != ""))
 
 
+def verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id`` and ``line`` of the later line of each pair whose words are similar enough."""
+    met = pairs.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line")).union(
+        pairs.select("doc_b", "line_b")).distinct()
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    texts = stored(lines.join(met, ["doc_id", "line"]).dropDuplicates(["doc_id", "line"]))
+    side = lambda name: texts.select(F.col("doc_id").alias(f"doc_{name}"), F.col("line").alias(f"line_{name}"),
+                                     F.col("text").alias(f"text_{name}"))
+    both = pairs.join(side("a"), ["doc_a", "line_a"]).join(side("b"), ["doc_b", "line_b"]).select(
+        "doc_b", "line_b", word_set(F.col("text_a")).alias("a"), word_set(F.col("text_b")).alias("b"))
+    shared = F.size(F.array_intersect("a", "b"))
+    similar = shared >= similarity * (F.size("a") + F.size("b") - shared) - 1e-9
+    return both.where(similar).select(F.col("doc_b").alias("doc_id"), F.col("line_b").alias("line")).distinct()
+
+
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id`` and ``line`` (from 0) of each line that matches an earlier one.
 
     Lines are ordered by ``doc_id`` and line number, and match from a Jaccard
     similarity of their word sets of ``similarity`` on.  Lines without words
-    never match.  Rows that share a ``doc_id`` count as one document.
+    never match, nor do lines of documents without a ``doc_id``.  A ``doc_id``
+    belongs to one document; exact copies of its row count once.
     """
-    ensure_checkpointing(docs.sparkSession)
-    lines = line_sets(docs, word_counts(docs), similarity).checkpoint()
-    sets = (lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line")).alias("first"),
-                                        F.first("words").alias("words"), F.first("prefix").alias("prefix"))
-            .withColumn("id", F.monotonically_increasing_id()).checkpoint())
-    pairs = candidates(sets, similarity).checkpoint()
-    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    where = sets.join(met, "id").select("id", "first", "first.doc_id", "first.line")
-    texts = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    worded = (texts.join(where, ["doc_id", "line"]).dropDuplicates(["id"])
-              .select("id", "first", word_set(F.col("text")).alias("set")).checkpoint())
-    side = lambda name: worded.select(F.col("id").alias(name), F.col("first").alias(f"first_{name}"),
-                                      F.col("set").alias(f"set_{name}"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    similar = shared >= similarity * (F.size("set_a") + F.size("set_b") - shared) - 1e-9
-    later = (pairs.join(side("a"), "a").join(side("b"), "b").where(similar)
-             .select(F.when(F.col("first_a") > F.col("first_b"), F.col("a")).otherwise(F.col("b")).alias("id"))
-             .distinct())
-    repeats = sets.join(later.withColumn("later", F.lit(True)), "id", "left").select(
-        "digest", "first", "later")
-    return (lines.select("doc_id", "line", "digest").join(repeats, "digest")
-            .where(F.col("later") | (F.struct("doc_id", "line") != F.col("first")))
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    lines = stored(line_sets(docs, word_levels(docs), similarity))
+    own = F.struct("doc_id", "line", "words", "alone", "even", "odd", "prefix")
+    sets = stored(lines.groupBy("digest").agg(F.min(own).alias("own")).select("digest", "own.*"))
+    early = stored(verified(docs, stored(first_candidates(sets, similarity)), similarity))
+    marked = sets.join(early.withColumn("found", F.lit(True)), ["doc_id", "line"], "left").withColumn(
+        "open", F.col("found").isNull())
+    late = verified(docs, stored(candidates(marked, similarity)), similarity)
+    later = early.union(late).withColumn("later", F.lit(True))
+    firsts = sets.select("digest", "doc_id", "line").join(later, ["doc_id", "line"], "left").select(
+        "digest", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"), "later")
+    return (lines.select("doc_id", "line", "digest").join(firsts, "digest")
+            .where("later or doc_id != first_doc or line != first_line")
             .select("doc_id", "line").distinct())
 
 
