@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,48 +27,50 @@ from barsmith.llm.batches import slices, stored
 BUCKET_BITS = 23
 
 
-class WordHashes(dict):
-    """64-bit hash of each word met, emptied when it has grown too large."""
+def line_words(texts: pa.Array, levels: np.ndarray | None = None
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and line number of each line, then line index and hash of its different words.
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 400_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-_HASHES = WordHashes()
-
-
-def line_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and line number of each line with words, how many different words it has, and their hashes."""
-    row, number, sizes, words = [], [], [], []
-    for i, text in enumerate(texts):
-        for k, line in enumerate((text or "").encode("utf-8", "replace").lower().split(b"\n")):
-            own = set(line.split())
-            if own:
-                row.append(i)
-                number.append(k)
-                sizes.append(len(own))
-                words.extend(map(_HASHES.__getitem__, own))
-    return (np.array(row, np.int64), np.array(number, np.int32), np.array(sizes, np.int64),
-            np.array(words, np.uint64))
+    The words of a line are ordered by level, then by hash.
+    """
+    lines = pc.split_pattern(pc.ascii_lower(texts.fill_null("")), "\n")
+    row = pc.list_parent_indices(lines).to_numpy().astype(np.int64)
+    number = np.arange(len(row)) - np.searchsorted(row, row)
+    words = pc.ascii_split_whitespace(lines.flatten())
+    encoded = words.flatten().dictionary_encode()
+    known = encoded.dictionary.to_pylist()
+    hashes = np.array([xxhash.xxh64_intdigest(w) for w in known], np.uint64)
+    order = np.argsort(hashes) if levels is None else np.lexsort((hashes, levels[bucket(hashes)]))
+    place = np.empty(len(known), np.int64)
+    place[order] = np.arange(len(known))
+    line, code = pc.list_parent_indices(words).to_numpy(), encoded.indices.to_numpy()
+    if "" in known:
+        line, code = line[code != known.index("")], code[code != known.index("")]
+    line, at = np.divmod(np.unique(line * max(1, len(known)) + place[code]), max(1, len(known)))
+    return row, number, line, hashes[order][at]
+
+
+def bucket(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
 def word_levels(docs: DataFrame) -> np.ndarray:
     """How common the words of each hash bucket are: 0 for at most one line, then by quarter powers of two."""
     def run(batches):
+        total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for start, end in slices(texts):
-                words = line_words(texts[start:end])[3] >> np.uint64(64 - BUCKET_BITS)
-                used, n = np.unique(words, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used.astype(np.int32)), pa.array(n)], ["bucket", "n"])
+            texts = batch.column(0)
+            for start, end in slices(texts.to_pylist()):
+                words = line_words(texts.slice(start, end - start))[3]
+                total += np.bincount(bucket(words), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])],
+                                         ["bucket", "n"])
 
     counted = docs.select("text").mapInArrow(run, "bucket int, n long").groupBy("bucket").agg(
         F.sum("n").alias("n")).where("n > 1")
-    found = counted.select("bucket", F.least(F.lit(255), F.ceil(4 * F.log2("n"))).cast("short").alias("level")).toArrow()
+    level = F.least(F.lit(255), F.ceil(4 * F.log2("n"))).cast("short")
+    found = counted.select("bucket", level.alias("level")).toArrow()
     levels = np.zeros(1 << BUCKET_BITS, dtype=np.uint8)
     levels[found["bucket"].to_numpy()] = found["level"].to_numpy()
     return levels
@@ -85,16 +88,13 @@ def line_sets(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
 
     def run(batches):
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for start, end in slices(texts):
-                row, number, size, words = line_words(texts[start:end])
-                if not len(row):
+            texts = batch.column(1)
+            for start, end in slices(texts.to_pylist()):
+                row, number, line, words = line_words(texts.slice(start, end - start), levels)
+                if not len(line):
                     continue
-                line = np.repeat(np.arange(len(row)), size)
-                level = levels[words >> np.uint64(64 - BUCKET_BITS)]
-                rank = (level.astype(np.uint64) << np.uint64(56)) | (words >> np.uint64(8))
-                order = np.lexsort((rank, line))
-                words, level = words[order], level[order]
+                worded, line, size = np.unique(line, return_inverse=True, return_counts=True)
+                row, number, level = row[worded], number[worded], levels[bucket(words)]
                 first = np.cumsum(size) - size
                 data = words.tobytes()
                 digests = [xxhash.xxh3_128_digest(data[8 * a:8 * (a + n)])
@@ -110,7 +110,7 @@ def line_sets(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
                 prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(listed)), pa.int32()),
                                                   pa.array(words[shared].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + start)), pa.array(number),
+                    [batch.column(0).take(pa.array(row + start)), pa.array(number, pa.int32()),
                      pa.array(digests, pa.binary()), pa.array(size, pa.int32()),
                      pa.array(length - listed, pa.int32()), pa.array(even.view(np.int64)),
                      pa.array(odd.view(np.int64)), prefix],
