@@ -111,6 +111,61 @@ def log_round_trips(log: DataFrame) -> DataFrame:
     return pair_round_trips(log_events(log), "ticker", LOG_ORDER, "log_date", "price")
 
 
+def pnl_history(log: DataFrame) -> DataFrame:
+    """Per run in the log, profit of the trips it closed and of all trips closed so far.
+
+    A trip belongs to the run that logged its SELL.  Runs before the first closed
+    trip are left out.  The running totals go over one row per run.
+    """
+    # Pairing reports the entry's and exit's value of one column: here the run.
+    trips = pair_round_trips(log_events(log), "ticker", LOG_ORDER, "run_id", "price")
+    closed = trips.select(F.col("exit_date").alias("run_id"), "pnl", F.lit(1).alias("trip"))
+    runs = (log.select("run_id").distinct().unionByName(closed, allowMissingColumns=True)
+            .groupBy("run_id").agg(F.count("trip").alias("run_trades"),
+                                   F.coalesce(F.sum("pnl"), F.lit(0.0)).alias("run_pnl"),
+                                   F.count_if(F.col("pnl") > 0).alias("wins")))
+    so_far = running(Window.orderBy("run_id"))
+    return (runs.withColumn("total_trades", F.sum("run_trades").over(so_far))
+            .withColumn("total_pnl", F.sum("run_pnl").over(so_far))
+            .withColumn("total_wins", F.sum("wins").over(so_far))
+            .where("total_trades > 0")
+            .select("run_id", "run_trades", "run_pnl", "total_trades", "total_pnl",
+                    (100.0 * F.col("total_wins") / F.col("total_trades")).alias("win_ratio_pct")))
+
+
+def logged_signals(log: DataFrame) -> DataFrame:
+    """BUY and SELL signals, once each, with the accuracy claimed by the last run that logged them."""
+    accuracy = F.when(~F.isnan("accuracy"), F.col("accuracy"))
+    return (buy_sell_only(log).groupBy("ticker", "log_date", "signal")
+            .agg(F.max(F.struct("run_id", accuracy.alias("accuracy"))).alias("last"))
+            .select("ticker", "log_date", "signal", F.col("last.accuracy").alias("claimed")))
+
+
+def signal_outcomes(log: DataFrame, flags: DataFrame) -> DataFrame:
+    """Per ticker and signal, how often its rule fired on the first bar after the logged day.
+
+    ``flags`` has a row per bar with ``buy_signal`` and ``sell_signal``.  Signals
+    without a later bar are pending.
+    """
+    bars = flags.select("ticker", F.col("bar_date").alias("day"), F.lit(1).alias("is_bar"),
+                        F.struct("buy_signal", "sell_signal").alias("rules"))
+    signals = logged_signals(log).withColumnRenamed("log_date", "day").withColumn("is_bar", F.lit(0))
+    # From the newest day back; a signal comes before its own day's bar.
+    back = Window.partitionBy("ticker").orderBy(F.desc("day"), "is_bar", "signal")
+    met = (bars.unionByName(signals, allowMissingColumns=True)
+           .withColumn("next", F.last("rules", ignorenulls=True).over(running(back)))
+           .where("is_bar = 0"))
+    fired = F.when(F.col("signal") == "BUY", F.col("next.buy_signal")).otherwise(F.col("next.sell_signal"))
+    resolved = F.col("next").isNotNull()
+    return (met.groupBy("ticker", "signal")
+            .agg(F.count("*").alias("signals"), F.count_if(~resolved).alias("pending"),
+                 F.count_if(resolved & fired).alias("hits"),
+                 F.avg(F.when(resolved, F.col("claimed"))).alias("claimed_accuracy"))
+            .select("ticker", "signal", "signals", "pending", "hits",
+                    F.try_divide("hits", F.col("signals") - F.col("pending")).alias("hit_rate"),
+                    "claimed_accuracy"))
+
+
 def open_positions(log: DataFrame) -> DataFrame:
     """Tickers whose last effective event is a BUY: the open entry and rows logged after it."""
     eff = effective_events(log_events(log), "ticker", LOG_ORDER)

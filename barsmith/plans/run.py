@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from barsmith import schemas
 from barsmith.functions.columns import shortest_decimal
+from barsmith.operators.adjustments import adjusted_bars
 from barsmith.operators import bars as B
 from barsmith.operators import datasets as D
 from barsmith.operators import decisions as Dc
@@ -295,6 +296,29 @@ def feature_build(spark: SparkSession, root: str, out_dir: str | None = None,
     return stored.select(*schemas.FEATURE_COLUMNS)
 
 
+def adjusted_bar_build(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Adjust every clean bar for splits and dividends, and store the adjusted bars."""
+    out_dir = out_dir or scoped_dir(spark, "adjusted_bar_build", root)
+    bars = adjusted_bars(market.clean_history(spark, root), tables.corporate_actions(spark, root))
+    bars.write.mode("overwrite").parquet(f"{out_dir}/adjusted_bars")
+    return spark.read.schema(bars.schema).parquet(f"{out_dir}/adjusted_bars")
+
+
+def performance_history(spark: SparkSession, root: str, store: RunStore | None = None) -> DataFrame:
+    """The portfolio summary as it stood after each logged run; replaces those runs' stored summaries.
+
+    With the ``store`` of other jobs, the log includes the runs they stored.
+    """
+    store = store or default_store(spark, "performance_history", root)
+    log_df = with_stored_runs(tables.signal_log(spark, root), store)
+    history = Tr.pnl_history(log_df)
+    path = store.path("summary_pnl")
+    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(path))
+    stored = spark.read.schema(history.schema).parquet(path).select(*history.columns)
+    return stored.join(log_df.select("run_id").distinct(), "run_id", "left_semi")
+
+
 def performance_report(spark: SparkSession, root: str, run_id: int | None = None,
                        store: RunStore | None = None) -> DataFrame:
     """Pair the stored log into round trips; store the summary and per-ticker win ratios.

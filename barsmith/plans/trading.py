@@ -78,6 +78,11 @@ def signal_log_quality(spark: SparkSession, root: str) -> DataFrame:
     return Tr.log_quality(tables.signal_log(spark, root))
 
 
+def signal_outcome_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often the rule behind each logged signal fired on the next bar, beside the claimed accuracy."""
+    return Tr.signal_outcomes(tables.signal_log(spark, root), market.rule_signals(spark, root))
+
+
 # RSI thresholds compared by the sweep: the rule's defaults (40/60) and the
 # classic oversold/overbought levels (30/70), with the levels in between.
 SWEEP_BUY_BELOW = [30.0, 35.0, 40.0]

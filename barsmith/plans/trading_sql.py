@@ -129,3 +129,37 @@ SELECT t.buy_below, t.sell_above,
        coalesce(100.0 * (SELECT count(*) FROM trips p WHERE p.buy_below = t.buy_below AND p.sell_above = t.sell_above AND pnl > 0)
          / nullif((SELECT count(*) FROM trips p WHERE p.buy_below = t.buy_below AND p.sell_above = t.sell_above), 0), 0.0) AS win_ratio_pct
 FROM settings t"""
+
+RUN_TRIPS_CTE = ORDERED_LOG_CTE + "," + _WALK.format(
+    src="ordered", order="seq", date="run_id", price="price")
+
+PERFORMANCE_HISTORY = f"""WITH {RUN_TRIPS_CTE},
+runs AS (SELECT DISTINCT run_id FROM signal_log)
+SELECT run_id, count(*) FILTER (WHERE exit_date = run_id) AS run_trades,
+       coalesce(sum(pnl) FILTER (WHERE exit_date = run_id), 0.0) AS run_pnl,
+       count(*) AS total_trades, coalesce(sum(pnl), 0.0) AS total_pnl,
+       100.0 * count(*) FILTER (WHERE pnl > 0) / count(*) AS win_ratio_pct
+FROM runs JOIN trips ON exit_date <= run_id GROUP BY run_id"""
+
+SIGNAL_OUTCOME_REPORT = f"""WITH {HISTORY_FEATURES_CTE},
+readable AS (
+  SELECT ticker, log_date, signal, run_id,
+         CASE WHEN CAST(accuracy AS VARCHAR) = 'nan' THEN NULL ELSE accuracy END AS accuracy
+  FROM signal_log WHERE signal IN ('BUY', 'SELL')),
+signals AS (
+  SELECT * FROM readable QUALIFY row_number() OVER (
+    PARTITION BY ticker, log_date, signal ORDER BY run_id DESC, accuracy DESC NULLS LAST) = 1),
+followed AS (
+  SELECT s.ticker, s.log_date, s.signal, min(f.bar_date) AS next_date
+  FROM signals s LEFT JOIN features f ON f.ticker = s.ticker AND f.bar_date > s.log_date
+  GROUP BY ALL),
+outcomes AS (
+  SELECT s.*, next_date,
+         CASE WHEN s.signal = 'BUY' THEN f.buy_signal ELSE f.sell_signal END AS fired
+  FROM signals s JOIN followed USING (ticker, log_date, signal)
+  LEFT JOIN features f ON f.ticker = s.ticker AND f.bar_date = next_date)
+SELECT ticker, signal, count(*) AS signals, count(*) FILTER (WHERE next_date IS NULL) AS pending,
+       count(*) FILTER (WHERE fired) AS hits,
+       count(*) FILTER (WHERE fired) / nullif(count(next_date), 0) AS hit_rate,
+       avg(accuracy) FILTER (WHERE next_date IS NOT NULL) AS claimed_accuracy
+FROM outcomes GROUP BY ticker, signal"""

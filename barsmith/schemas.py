@@ -52,6 +52,9 @@ SIGNAL_LOG = _struct(
     "run_id bigint, log_date date, ticker string, signal string, close_text string, "
     "accuracy double")
 
+CORPORATE_ACTIONS = _struct(
+    "ticker string, ex_date date, action string, value double, received_at timestamp")
+
 CLEAN_BARS = _struct(
     "ticker string, bar_date date, open double, high double, low double, close double, "
     "volume bigint, ingested_at timestamp")
@@ -62,6 +65,7 @@ INPUT_SCHEMAS = {
     "watchlist": WATCHLIST,
     "last_state": LAST_STATE,
     "signal_log": SIGNAL_LOG,
+    "corporate_actions": CORPORATE_ACTIONS,
 }
 
 FEATURE_COLUMNS = ["ticker", "bar_date", "close", *FEATURES,

@@ -44,6 +44,10 @@ def signal_log(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "signal_log")
 
 
+def corporate_actions(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, "corporate_actions")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()

@@ -34,7 +34,8 @@ def spark(tmp_path_factory):
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["price_bars", "price_ticks", "watchlist", "last_state", "signal_log"]:
+    for t in ["price_bars", "price_ticks", "watchlist", "last_state", "signal_log",
+              "corporate_actions"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
     return con.execute(sql).df()
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from barsmith.plans import daily, intraday, intraday_sql, market, market_sql, trading
+from barsmith.plans import daily, intraday, intraday_sql, jobs_sql, market, market_sql, run, trading
 from barsmith.plans import trading_sql, training, training_sql
 from tests.conftest import assert_same_rows, duck
 
@@ -51,6 +51,9 @@ CASES = [
     (trading.result_table_scan, trading_sql.RESULT_TABLE_SCAN),
     (trading.signal_log_quality, trading_sql.SIGNAL_LOG_QUALITY),
     (trading.rule_threshold_sweep, trading_sql.RULE_THRESHOLD_SWEEP),
+    (trading.signal_outcome_report, trading_sql.SIGNAL_OUTCOME_REPORT),
+    (run.performance_history, trading_sql.PERFORMANCE_HISTORY),
+    (run.adjusted_bar_build, jobs_sql.ADJUSTED_BAR_BUILD),
 ]
 
 
