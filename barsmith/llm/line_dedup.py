@@ -174,8 +174,9 @@ def word_set(line: Column) -> Column:
 
 def verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``doc_id`` and ``line`` of the later line of each pair whose words are similar enough."""
-    met = pairs.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line")).union(
-        pairs.select("doc_b", "line_b")).distinct()
+    # Stored first, so that its size is known: while it is small, texts need no shuffle.
+    met = stored(pairs.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line")).union(
+        pairs.select("doc_b", "line_b")).distinct())
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     texts = stored(lines.join(met, ["doc_id", "line"]).dropDuplicates(["doc_id", "line"]))
     side = lambda name: texts.select(F.col("doc_id").alias(f"doc_{name}"), F.col("line").alias(f"line_{name}"),
