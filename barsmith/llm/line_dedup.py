@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,42 +28,51 @@ from barsmith.llm.batches import slices, stored
 BUCKET_BITS = 23
 
 
-def line_words(texts: pa.Array, levels: np.ndarray | None = None
-               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text and line number of each line, then line index and hash of its different words.
+def bucket(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
-    The words of a line are ordered by level, then by hash.
-    """
+
+def line_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray, pa.DictionaryArray, np.ndarray]:
+    """Lines per text, words per line, all words as one coded array, and the hash of each different word."""
     lines = pc.split_pattern(pc.ascii_lower(texts.fill_null("")), "\n")
-    row = pc.list_parent_indices(lines).to_numpy().astype(np.int64)
-    number = np.arange(len(row)) - np.searchsorted(row, row)
     words = pc.ascii_split_whitespace(lines.flatten())
     encoded = words.flatten().dictionary_encode()
-    known = encoded.dictionary.to_pylist()
-    hashes = np.array([xxhash.xxh64_intdigest(w) for w in known], np.uint64)
-    order = np.argsort(hashes) if levels is None else np.lexsort((hashes, levels[bucket(hashes)]))
-    place = np.empty(len(known), np.int64)
-    place[order] = np.arange(len(known))
-    line, code = pc.list_parent_indices(words).to_numpy(), encoded.indices.to_numpy()
-    if "" in known:
-        line, code = line[code != known.index("")], code[code != known.index("")]
-    line, at = np.divmod(np.unique(line * max(1, len(known)) + place[code]), max(1, len(known)))
-    return row, number, line, hashes[order][at]
+    hashes = hash_array(encoded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return lines, words, encoded, hashes
 
 
-def bucket(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+def line_sets_of(texts: pa.Array, levels: np.ndarray
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and line number of each line, then line index and hash of its different words.
+
+    The words of a line are ordered by level, then by hash.
+    """
+    lines, words, encoded, hashes = line_words(texts)
+    row = pc.list_parent_indices(lines).to_numpy().astype(np.int64)
+    number = np.arange(len(row)) - np.searchsorted(row, row)
+    line, code = pc.list_parent_indices(words).to_numpy().astype(np.int64), encoded.indices.to_numpy()
+    blank = encoded.dictionary.index("").as_py()
+    if blank >= 0:
+        line, code = line[code != blank], code[code != blank]
+    order = np.lexsort((hashes, levels[bucket(hashes)]))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    # Line and place in one number: sorting it groups the lines and orders their words.
+    bits = len(order).bit_length()
+    both = np.sort((line << bits) | place[code])
+    both = both[np.append(True, both[1:] != both[:-1])[:len(both)]]
+    return row, number, both >> bits, hashes[order][both & ((1 << bits) - 1)]
 
 
 def word_levels(docs: DataFrame) -> np.ndarray:
-    """How common the words of each hash bucket are: 0 for at most one line, then by quarter powers of two."""
+    """How common the words of each hash bucket are: 0 for at most one use, then by quarter powers of two."""
     def run(batches):
         total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for batch in batches:
             texts = batch.column(0)
             for start, end in slices(texts.to_pylist()):
-                words = line_words(texts.slice(start, end - start))[3]
-                total += np.bincount(bucket(words), minlength=len(total))
+                _, _, encoded, hashes = line_words(texts.slice(start, end - start))
+                np.add.at(total, bucket(hashes), np.bincount(encoded.indices, minlength=len(hashes)))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])],
                                          ["bucket", "n"])
@@ -90,12 +100,13 @@ def line_sets(docs: DataFrame, levels: np.ndarray, similarity: float) -> DataFra
         for batch in batches:
             texts = batch.column(1)
             for start, end in slices(texts.to_pylist()):
-                row, number, line, words = line_words(texts.slice(start, end - start), levels)
+                row, number, line, words = line_sets_of(texts.slice(start, end - start), levels)
                 if not len(line):
                     continue
-                worded, line, size = np.unique(line, return_inverse=True, return_counts=True)
-                row, number, level = row[worded], number[worded], levels[bucket(words)]
-                first = np.cumsum(size) - size
+                first = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+                size = np.diff(np.append(first, len(line)))
+                row, number, level = row[line[first]], number[line[first]], levels[bucket(words)]
+                line = np.repeat(np.arange(len(size)), size)
                 data = words.tobytes()
                 digests = [xxhash.xxh3_128_digest(data[8 * a:8 * (a + n)])
                            for a, n in zip(first.tolist(), size.tolist(), strict=True)]
