@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith import schemas
+from barsmith.functions.columns import safe_div0
+from barsmith.operators import bars as B
 from barsmith.operators import datasets as D
 from barsmith.operators import models as Mo
 from barsmith.operators.decisions import model_metrics_rows
+from barsmith.operators.features import feature_table
 from barsmith.operators.metrics import METRICS, classification_metrics
 from barsmith.plans import daily, market
 from barsmith.session import scoped_dir
+from barsmith.sources import tables
 from barsmith.sources.store import RunStore
 
 SET = D.SET_KEY
@@ -141,6 +145,53 @@ def model_train_job(spark: SparkSession, root: str, as_of: dt.date | None = None
                     "status"))
 
 
+def months_before_latest(raw: DataFrame, months: int = 3) -> dt.datetime:
+    """Midnight UTC, ``months`` calendar months before the latest bar."""
+    day = raw.agg(F.add_months(F.max("bar_date"), -months)).first()[0]
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.UTC)
+
+
+def bars_first_seen_after(raw: DataFrame, moment: dt.datetime) -> DataFrame:
+    """``ticker`` and ``bar_date`` of the bars of which no version had arrived by ``moment``."""
+    return (raw.groupBy("ticker", "bar_date").agg(F.min("ingested_at").alias("_first"))
+            .where(F.col("_first") > F.lit(moment)).select("ticker", "bar_date"))
+
+
+def model_drift(spark: SparkSession, root: str, fitted_at: dt.datetime | None = None,
+                out_dir: str | None = None) -> DataFrame:
+    """How well models fitted at ``fitted_at`` do on the bars that arrived since.
+
+    The models learn from the rows ingested up to ``fitted_at`` (with a time
+    zone; by default three months before the latest bar) and are stored; the new
+    bars are only scored.  Per ticker and side: the holdout accuracy at the time
+    of the fit beside the accuracy on new bars.  A late correction of an older
+    bar is no new bar.
+    """
+    out_dir = out_dir or scoped_dir(spark, "model_drift", root)
+    raw = tables.price_bars(spark, root)
+    fitted_at = fitted_at or months_before_latest(raw)
+    known = raw.where(F.col("ingested_at") <= F.lit(fitted_at))
+    as_of = B.latest_bar_date(known)
+    past = feature_table(B.clean_bars(B.in_lookback(known, as_of) if as_of else known))
+    models, scores = train_job(
+        ModelRun(spark, root, features=_store(past, f"{out_dir}/features")), out_dir)
+
+    present = _store(market.feature_table(spark, root), f"{out_dir}/present_features")
+    new = (D.training_set(present).join(bars_first_seen_after(raw, fitted_at), ["ticker", "bar_date"], "left_semi")
+           .withColumn("split", F.lit("new")))
+    counts = new.groupBy(*SET).agg(F.count("*").alias("new_rows"), F.sum("label").alias("new_positives"))
+    right = F.count_if(F.col("label") == F.col("prediction"))
+    accuracy = Mo.score_rows(new, models).groupBy(*SET).agg(
+        F.bround(safe_div0(right, F.count("*")), 4).alias("new_accuracy"))
+    return (D.sides_of(present).join(models.select(*SET, "status"), SET, "left")
+            .join(test_accuracy(scores), SET, "left").join(counts, SET, "left").join(accuracy, SET, "left")
+            .select(*SET, F.coalesce("status", F.lit("too_few_rows")).alias("status"),
+                    F.coalesce("test_accuracy", F.lit(0.0)).alias("test_accuracy"),
+                    F.coalesce("new_rows", F.lit(0)).cast("long").alias("new_rows"),
+                    F.coalesce("new_positives", F.lit(0)).cast("long").alias("new_positives"),
+                    F.coalesce("new_accuracy", F.lit(0.0)).alias("new_accuracy")))
+
+
 def pooled_model(spark: SparkSession, root: str, as_of: dt.date | None = None,
                  max_iter: int = 200) -> DataFrame:
     """One MLlib boosted-tree model per side over all tickers; metrics per side and split.

@@ -9,6 +9,7 @@ from barsmith.operators import models as Mo
 from barsmith.operators import tuning
 from barsmith.operators.boosting import BoostParams, Booster, fit
 from barsmith.plans import models as Mp
+from barsmith.plans.training import training_set
 from barsmith.schemas import FEATURES
 
 
@@ -97,3 +98,39 @@ def test_grid_search_and_refit_small_grid(spark, data_dir, tmp_path):
            .agg(F.max("score").alias("score")).collect()}
     for r in best.collect():
         assert r.score == pytest.approx(top[(r.ticker, r.side)]) and r.model is not None
+
+
+def test_drift_scores_only_bars_unknown_at_the_fit(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    raw = spark.read.parquet(f"{root}/price_bars.parquet").toPandas()
+    moment = Mp.months_before_latest(spark.read.parquet(f"{root}/price_bars.parquet"))
+    assert moment.date() == (pd.Timestamp(raw.bar_date.max()) - pd.DateOffset(months=3)).date()
+    first = raw.groupby(["ticker", "bar_date"])["ingested_at"].min()
+    unseen = set(first[first > pd.Timestamp(moment).tz_localize(None)].index)
+    rows = training_set(spark, root).select("ticker", "side", "bar_date", "label").toPandas()
+    rows = rows[[key in unseen for key in zip(rows.ticker, rows.bar_date, strict=True)]]
+
+    drift = Mp.model_drift(spark, root, out_dir=str(tmp_path)).toPandas().set_index(["ticker", "side"])
+    assert drift.index.is_unique and len(rows) > 0
+    assert drift.new_rows.sum() == len(rows) and drift.new_positives.sum() == rows.label.sum()
+    sizes = rows.groupby(["ticker", "side"]).size()
+    assert (drift.new_rows[sizes.index] == sizes).all()
+
+    # Score the new rows by hand with the stored models.
+    models = spark.read.parquet(str(tmp_path / "models")).toPandas().set_index(["ticker", "side"])
+    features = training_set(spark, root).toPandas().set_index(["ticker", "side", "bar_date"])
+    for key, part in rows.groupby(["ticker", "side"]):
+        expected = 0.0
+        if key in models.index and models.model[key] is not None:
+            x = features.loc[[(*key, day) for day in part.bar_date]]
+            guess = Booster.from_bytes(bytes(models.model[key])).predict_proba(x[FEATURES].to_numpy(float)) > 0.5
+            expected = (guess == (x.label == 1)).mean()
+        assert drift.new_accuracy[key] == pytest.approx(expected, abs=5.1e-5)
+
+
+def test_sets_without_a_model_are_left_out_of_the_scores(spark):
+    rows = spark.range(3).select(
+        F.lit("T").alias("ticker"), F.lit("Buy").alias("side"), F.lit("2024-01-02").cast("date").alias("bar_date"),
+        F.lit("test").alias("split"), F.lit(0).alias("label"), *[F.lit(1.0).alias(c) for c in FEATURES])
+    models = spark.createDataFrame([("T", "Buy", None)], "ticker string, side string, model binary")
+    assert Mo.score_rows(rows, models).count() == 0
