@@ -4,14 +4,25 @@ A signature is a common word and the chain of three content words after it.
 Running text is full of them, while menus, tables and other boilerplate have
 few.  A document's fingerprint stands for its set of signatures, and two
 documents are as alike as the Jaccard similarity of their sets.
+
+Similar documents are found by an exact self-join of the distinct sets.  Sets
+are partitioned by length, so that a partner is in the same or a neighbouring
+partition, and ordered with widespread signatures last, so that similar sets
+share one of their first signatures.  Sets that meet there are first compared
+with one of them, then only those that this left in different classes with each
+other; a large group of near copies thus costs no more than its members.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.llm.components import connected_components
 from barsmith.llm.ranges import MAX_RANGES, range_of, sampled_splitters
+from barsmith.session import ensure_checkpointing
 
 # Very common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -24,6 +35,14 @@ COMMON_WORDS = (
 COMMON_SHARE = 8
 CHAIN = 3
 ROWS_PER_RANGE = 5000
+# Jaccard similarity from which two documents belong together.
+SIMILARITY = 0.44
+# Signatures found in so many of the sampled sets count as widespread; the list is bounded.
+SAMPLED_SETS = 20_000
+WIDESPREAD = 10
+MAX_WIDESPREAD = 10_000
+# Keeps rounding from excluding a pair that is exactly as similar as asked.
+SLACK = 1e-9
 
 
 def is_common(word: Column) -> Column:
@@ -64,6 +83,113 @@ def likeness(a: str, b: str) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def set_id(signatures: str) -> Column:
+    """A number that is equal for equal sets of signatures."""
+    return F.xxhash64(F.array_sort(signatures))
+
+
+def _widespread(sets: DataFrame) -> list[int]:
+    """Signatures that many of a sample of the distinct ``sets`` have."""
+    number = sets.agg(F.approx_count_distinct("set")).first()[0]
+    share = min(1.0, SAMPLED_SETS / max(1, number))
+    sample = sets.where(F.pmod(F.xxhash64(F.lit("sample"), "set"), F.lit(1 << 30)) < share * (1 << 30))
+    found = (sample.dropDuplicates(["set"]).select(F.explode("signatures").alias("signature"))
+             .groupBy("signature").count().where(F.col("count") >= WIDESPREAD)
+             .orderBy(F.desc("count"), "signature").limit(MAX_WIDESPREAD))
+    return [r["signature"] for r in found.collect()]
+
+
+def _meetings(sets: DataFrame, similarity: float) -> DataFrame:
+    """Where sets can meet a partner: ``signature`` and ``part``, for each of a set's first signatures.
+
+    A part holds the sets of one length partition (``home``) and of the next.
+    ``place`` is the signature's place in its set, from 0.  Places that one set
+    has for itself are left out.
+    """
+    widespread = _widespread(sets)
+    ordered = F.array_sort("signatures")
+    if widespread:
+        ordered = F.concat(F.filter(ordered, lambda s: ~s.isin(widespread)),
+                           F.filter(ordered, lambda s: s.isin(widespread)))
+    size = F.size("signatures")
+    first = size - F.ceil(size * similarity - SLACK).cast("int") + 1
+    rows = (sets.select("set", size.alias("size"), F.posexplode(F.slice(ordered, F.lit(1), first))
+                        .alias("place", "signature"))
+            .repartition("signature").dropDuplicates(["signature", "set"]))
+    length = F.floor(F.log("size") / -math.log(similarity) + SLACK).cast("int")
+    rows = rows.select("*", F.posexplode(F.array(length, length - 1)).alias("_guest", "part"))
+    met = F.count("*").over(Window.partitionBy("signature", "part"))
+    return (rows.withColumn("_met", met).where("_met > 1")
+            .select("signature", "part", "set", "size", "place", (F.col("_guest") == 0).alias("home")))
+
+
+def _can_be_similar(a: str, b: str, similarity: float) -> Column:
+    """Whether two sets whose first shared signature is this one can reach ``similarity``."""
+    size = lambda x: F.col(f"{x}.size")
+    shared = F.least(size(a) - F.col(f"{a}.place"), size(b) - F.col(f"{b}.place"))
+    return shared + SLACK >= (size(a) + size(b)) * (similarity / (1 + similarity))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that are at least ``similarity`` alike."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    held = sets.join(wanted, "set", "left_semi").groupBy("set").agg(F.first("signatures").alias("signatures"))
+    side = lambda name: held.select(F.col("set").alias(name), F.col("signatures").alias(f"_{name}"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(likeness("_a", "_b") >= similarity).select("a", "b"))
+
+
+def similar_sets(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``node`` and ``component`` of every set that has a similar one.
+
+    ``sets`` holds ``set`` (its number) and ``signatures``; a set may occur often.
+    A component holds all sets that can be reached over pairs at least ``similarity`` alike.
+    """
+    ensure_checkpointing(sets.sparkSession)
+    met = _meetings(sets, similarity).checkpoint()
+    here = Window.partitionBy("signature", "part")
+    row = F.struct("set", "size", "place")
+    with_one = met.select(row.alias("x"), F.min(row).over(here).alias("y")).where("x.set != y.set")
+    links = _similar(with_one.where(_can_be_similar("x", "y", similarity))
+                     .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")),
+                     sets, similarity).checkpoint()
+    known = connected_components(links).withColumnRenamed("node", "set")
+    met = met.join(known, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    met = met.withColumn("_main", F.min(F.struct("set", "component")).over(here)["component"])
+    met = met.withColumn("_apart", F.col("component") != F.col("_main")).checkpoint()
+    # Of two sets in different classes, one at least is not in the class of the set all were compared with.
+    x, y = met.where("_apart").alias("x"), met.alias("y")
+    others = x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.part") == F.col("y.part"))
+                    & (F.col("x.component") != F.col("y.component")) & (F.col("x.home") | F.col("y.home"))
+                    & (~F.col("y._apart") | (F.col("x.set") < F.col("y.set")))
+                    & _can_be_similar("x", "y", similarity))
+    more = _similar(others.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")), sets, similarity)
+    return connected_components(links.unionByName(more))
+
+
+def set_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
+    """``doc_id`` and ``set`` of every row of ``docs``, and ``set`` and ``class_id`` of every set."""
+    ensure_checkpointing(docs.sparkSession)
+    signed = with_signatures(docs.select("doc_id", "text"), "text", "signatures").select(
+        "doc_id", set_id("signatures").alias("set"), "signatures").checkpoint()
+    groups = similar_sets(signed.select("set", "signatures"), similarity).withColumnRenamed("node", "set")
+    first = signed.groupBy("set").agg(F.min("doc_id").alias("_first"))
+    named = first.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    lowest = named.groupBy("component").agg(F.min("_first").alias("class_id"))
+    return signed.select("doc_id", "set"), named.join(lowest, "component").select("set", "class_id")
+
+
+def similar_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id`` and ``class_id`` of every row of ``docs``.
+
+    ``class_id`` is the smallest ``doc_id`` that can be reached over pairs of
+    documents at least ``similarity`` alike, the document itself included.
+    """
+    signed, classes = set_classes(docs, similarity)
+    return signed.join(classes, "set").select("doc_id", "class_id")
+
+
 def _in_order() -> Window:
     return Window.partitionBy("_range").orderBy(F.desc("_guest"), "doc_id", "_tie")
 
@@ -91,13 +217,15 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """How well fingerprints tell a changed copy of a document from another document.
+    """Class of similar documents, and how well fingerprints tell a changed copy from another document.
 
     The changed copy has its last third replaced by the start of the next
     document.  Returns for every row of ``docs`` its ``doc_id`` and ``n_chars``,
     the ``edited`` text's digest, both fingerprints, and how alike the document
-    is to its changed copy (``near_edited``) and to the next document (``near_next``).
+    is to its changed copy (``near_edited``) and to the next document (``near_next``),
+    and the ``class_id`` that ``similar_documents`` gives it by the same measure.
     """
+    _, classes = set_classes(docs)
     third = F.floor(F.col("n_chars") / 3).cast("int")
     rows = with_next_text(docs).withColumn("n_chars", F.length("text").cast("long"))
     rows = rows.withColumn("_edited", F.concat(
@@ -107,7 +235,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"),
                        "_own", "_changed", "_range", "_guest", "_tie")
     rows = rows.withColumn("_next", F.lag("_own").over(_in_order())).where("_guest = 0")
-    return rows.select("doc_id", "n_chars", "edited_sha256", fingerprint("_own").alias("fingerprint"),
-                       fingerprint("_changed").alias("edited_fingerprint"),
-                       likeness("_own", "_changed").alias("near_edited"),
-                       likeness("_own", "_next").alias("near_next"))
+    found = rows.select("doc_id", "n_chars", "edited_sha256",
+                        fingerprint("_own").alias("fingerprint"),
+                        fingerprint("_changed").alias("edited_fingerprint"),
+                        likeness("_own", "_changed").alias("near_edited"),
+                        likeness("_own", "_next").alias("near_next"), set_id("_own").alias("set"))
+    return found.join(classes, "set").drop("set")

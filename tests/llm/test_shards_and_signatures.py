@@ -99,3 +99,30 @@ def test_one_document_is_followed_by_itself(spark):
     row = spotsigs.compare_with_edits(one).first()
     assert row.near_next == 1.0
     assert spotsigs.compare_with_edits(one.limit(0)).count() == 0
+
+
+def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
+    """Groups of changed copies, copies, a passage that all share and odd rows, at two thresholds."""
+    import random
+
+    draw = random.Random(5)
+    word = lambda: draw.choice(["the", "of", "and", *(f"w{draw.randrange(3000)}" for _ in range(3))])
+    passage = [word() for _ in range(30)]
+    texts = [None, "", "word", "word"]
+    for _ in range(25):
+        own = [word() for _ in range(draw.randrange(10, 300))]
+        for _ in range(draw.randrange(1, 9)):
+            texts.append(" ".join([word() if draw.random() < 0.04 else w for w in own] + passage))
+            own = own[:int(len(own) * draw.choice([0.7, 0.9, 1]))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA)
+    sets = [set(r.s) for r in spotsigs.with_signatures(docs, "text", "s").sort("doc_id").collect()]
+    for similarity in (spotsigs.SIMILARITY, 0.7):
+        expected = list(range(len(sets)))
+        for b, y in enumerate(sets):
+            for a, x in enumerate(sets[:b]):
+                if len(x & y) / len(x | y) >= similarity:
+                    low, high = sorted((expected[a], expected[b]))
+                    expected = [low if e == high else e for e in expected]
+        found = spotsigs.similar_documents(docs, similarity).toPandas().set_index("doc_id").class_id
+        assert found.sort_index().tolist() == expected
+        assert 10 < len(set(expected)) < len(texts) - 10
