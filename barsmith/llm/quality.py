@@ -1,9 +1,11 @@
 """Quality classifier: which of two dictionaries compresses a text better.
 
 One zstandard dictionary is trained on good texts and one on bad texts.  A text
-close to the good ones shrinks more with the first.  The difference between the
-two compressed sizes, divided by the text's size, goes through a logistic curve
-fitted on labelled texts that neither dictionary has seen.
+close to the good ones shrinks more with the first.  Texts are compressed in
+blocks of one length, each with the dictionary alone, so that the end of a long
+text counts as much as its beginning.  The difference between the two compressed
+sizes, summed over the blocks and divided by the text's size, goes through a
+logistic curve fitted on labelled texts that neither dictionary has seen.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from barsmith.llm.samples import labelled_texts
 
 DICTIONARY_BYTES = 112_000
 LEVEL = 3
+BLOCK_BYTES = 2048
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,8 @@ def size_differences(texts: list[str | None], good: bytes, bad: bytes) -> np.nda
     for i, text in enumerate(texts):
         if text:
             data = text.encode("utf-8", "replace")
-            out[i] = (len(with_bad.compress(data)) - len(with_good.compress(data))) / len(data)
+            blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+            out[i] = sum(len(with_bad.compress(b)) - len(with_good.compress(b)) for b in blocks) / len(data)
     return out
 
 

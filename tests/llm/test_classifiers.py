@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.llm import language, quality, queries, toxicity
+from barsmith.llm.samples import fold
 
 ODD_TEXTS = [None, "", "   ", "12 345 !!", "word", "é" * 3, "long text " * 20_000]
 
@@ -26,6 +27,19 @@ def test_quality_of_held_out_documents(spark, folder):
     assert rows.score.between(0, 1).all()
 
 
+def test_quality_of_long_held_out_texts(spark, folder):
+    """Held-out documents of one label, joined and repeated to 500,000 characters, keep their label."""
+    docs = queries.read_table(spark, folder, "documents")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality(docs, queries.outside_fold(labels, 3, 1))
+    rows = docs.join(labels.where(fold(F.col("doc_id"), 3) == 1), "doc_id").toPandas()
+    for label in (0, 1):
+        parts = [t for t in rows[rows.label == label].sort_values("doc_id").text if t]
+        joined = ["\n".join(parts[i::5]) + "\n" for i in range(5)]
+        texts = [(t * (500_000 // len(t) + 1))[:500_000] for t in joined]
+        assert ((model.scores(texts) >= 0.5) == label).all()
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     rows = held_out(spark, folder, queries.document_toxicity(spark, folder), "toxic")
