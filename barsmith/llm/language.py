@@ -74,6 +74,10 @@ def fit_svm(x: np.ndarray, y: np.ndarray, cost: float = 10.0, epochs: int = 12)
     return w.astype(np.float32)
 
 
+def has_letter(text: str | None) -> bool:
+    return bool(text and _LETTER.search(text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     families: list[list[str]]
@@ -83,7 +87,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and confidence of each text; ``und`` and 0 for null or letterless ones."""
         langs, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        seen = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if self.families else []
+        seen = [i for i, t in enumerate(texts) if has_letter(t)] if self.families else []
         for start in range(0, len(seen), 256):
             part = seen[start:start + 256]
             x = trigram_rows([texts[i] for i in part])
@@ -145,7 +149,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Rows of ``docs``, with all their columns, whose language could be told."""
+    """Rows of ``docs``, with all their columns, whose language could be told.
+
+    A model that has learned no language cannot speak against a text; then all
+    texts with letters stay.
+    """
+    if not model.families:
+        return keep_texts(docs, lambda texts: [has_letter(t) for t in texts])
     return keep_texts(docs, lambda texts: [p != UNDETERMINED for p in model.predict(texts)[0]])
 
 

@@ -72,6 +72,13 @@ def test_odd_rows_without_any_label(spark, odd):
     assert set(found.lang_pred) == {"und"} and (found.score == 0).all()
 
 
+def test_without_any_language_label_texts_with_letters_stay(spark, odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    model = language.fit_languages(unlabelled, language.language_labels(unlabelled))
+    kept = language.keep_identified(unlabelled, model)
+    assert kept.columns == unlabelled.columns and kept.count() == odd.count() - 4
+
+
 def test_odd_rows_with_a_fitted_model(spark, folder, odd):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     model = language.fit_languages(docs, language.language_labels(docs))
