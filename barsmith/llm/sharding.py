@@ -1,7 +1,8 @@
 """Dealing documents into shards of near equal size by sampled splitters.
 
 Keys are drawn with a chance proportional to the size of their rows, and the
-sample's quantiles cut the key space into many small ranges.  Exact sizes of the
+sample's quantiles cut the key space into many small ranges.  Quantiles by number
+of rows cut it further, so that no range holds very many short texts.  Exact sizes of the
 ranges then say where each begins among all bytes; a range that holds the border
 of two shards is divided there.  Copies of a text share a key and so lie
 together; a text with more copies than a range can take is spread over several.
@@ -9,7 +10,7 @@ together; a text with more copies than a range can take is spread over several.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.llm.ranges import MAX_RANGES, range_of, sampled_splitters
@@ -19,6 +20,25 @@ ROW_BYTES = 8
 ROWS_PER_RANGE = 100_000
 
 
+def text_key(text: Column) -> Column:
+    """A hash of 53 bits: splitters pass through doubles, which hold no more bits exactly."""
+    return F.shiftright(F.xxhash64(text), 11)
+
+
+def range_splitters(rows: DataFrame, shards: int) -> list[int]:
+    """Ascending values of ``_key`` that bound both the bytes and the rows of a range.
+
+    A key with more rows than a range can take occurs several times.
+    """
+    number = rows.count()
+    by_bytes = min(MAX_RANGES, max(16 * shards, number // ROWS_PER_RANGE))
+    # Half the rows that are allowed: a key may fill nearly two ranges and be named once.
+    by_rows = min(MAX_RANGES, 1 + 2 * number // ROWS_PER_RANGE)
+    rows = rows.select("doc_id", "size", "_key")
+    return sorted([*sampled_splitters(rows, F.col("_key"), F.col("size"), by_bytes),
+                   *sampled_splitters(rows, F.col("_key"), F.lit(1), by_rows)])
+
+
 def assign_shards(docs: DataFrame, shards: int, carry: list[str] | None = None) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` of every row of ``docs``.
 
@@ -31,14 +51,10 @@ def assign_shards(docs: DataFrame, shards: int, carry: list[str] | None = None)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("_key"),
+        F.crc32(text).alias("text_crc32"), text_key(text).alias("_key"),
         F.struct(*(F.col(f"`{c}`") for c in carry), F.lit(0).alias("_none")).alias("_carried"),
     ).checkpoint()
-    number = rows.count()
-    ranges = min(MAX_RANGES, max(16 * shards, number // ROWS_PER_RANGE))
-    splitters = sampled_splitters(rows.select("doc_id", "size", "_key"), F.col("_key"),
-                                  F.col("size"), ranges)
-    ranged = rows.withColumn("_range", range_of(F.col("_key"), splitters,
+    ranged = rows.withColumn("_range", range_of(F.col("_key"), range_splitters(rows, shards),
                                                 F.xxhash64("doc_id", "size")))
     sums = ranged.groupBy("_range").agg(F.sum("size").alias("_bytes"), F.count("*").alias("_rows"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -30,6 +30,21 @@ def test_shards_are_near_equal_with_a_hot_text(spark):
     assert len(sizes) == 24 and sizes.max() - sizes.min() <= 2 * rows["size"].max()
 
 
+def test_many_empty_texts_fill_several_ranges(spark, monkeypatch):
+    """A third of the rows are empty: few bytes, but more rows than one range may hold."""
+    monkeypatch.setattr(sharding, "ROWS_PER_RANGE", 300)
+    docs = spark.range(6000).select(
+        F.col("id").alias("doc_id"), F.lit("x").alias("shard"),
+        F.when(F.col("id") % 3 > 0, F.repeat(F.col("id").cast("string"), 500)).alias("text"))
+    keyed = docs.select("doc_id", (F.octet_length(F.coalesce("text", F.lit(""))) + 8).alias("size"),
+                        sharding.text_key(F.coalesce("text", F.lit(""))).alias("_key"))
+    at = range_of(F.col("_key"), sharding.range_splitters(keyed, 2), F.xxhash64("doc_id", "size"))
+    assert keyed.groupBy(at.alias("range")).count().agg(F.max("count")).first()[0] < 2 * 300
+    rows = sharding.assign_shards(docs, 2).toPandas()
+    assert len(rows) == 6000
+    check_shards(rows, 2)
+
+
 def test_shards_of_odd_rows(spark, tmp_path):
     rows = [(1, None, "x"), (2, "", "x"), (3, "é", None), (3, "é", None), (None, "no id", "x")]
     docs = spark.createDataFrame(rows, SCHEMA)
