@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -65,8 +65,32 @@ def keep_texts(docs: DataFrame, accepts: Callable[[list[str | None]], list]) ->
     return docs.mapInArrow(run, docs.schema)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """``rows`` as a table in the shared folder: computed once, and not again when an executor is lost."""
-    path = f"{warehouse_dir(rows.sparkSession)}/steps/{uuid.uuid4().hex}"
+def step_path(spark: SparkSession) -> str:
+    """A new folder for an intermediate table."""
+    return f"{warehouse_dir(spark)}/steps/{uuid.uuid4().hex}"
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as a table in the shared folder: computed once, and not again when an executor is lost."""
+    return written(rows, step_path(rows.sparkSession))
+
+
+class StepTable:
+    """A table in the shared folder that each step of a job replaces with its own result."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.path = spark, None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows``, which may read the former content, then remove that."""
+        former, self.path = self.path, step_path(self.spark)
+        new = written(rows, self.path)
+        if former:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(former)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return new

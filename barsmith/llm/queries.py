@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from barsmith.llm import (
     bpe,
+    clustering,
     language,
     line_dedup,
     packing,
@@ -128,3 +129,18 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.array_sort(F.collect_set("line")).alias("removed_lines"))
     return docs.select("doc_id").distinct().join(removed, "doc_id", "left").select(
         "doc_id", F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every usable embedding after three rounds from 16 centroids drawn by hash."""
+    vectors = clustering.integer_vectors(read_table(spark, folder, "embeddings"),
+                                         "vec_id", "embedding", size=64, scale=64)
+    draw = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    rows, centroids = clustering.cluster_vectors(
+        vectors, clustering.first_centroids(vectors, 16, draw), rounds=3)
+    described = spark.createDataFrame(
+        [(i, inertia, sum(x for _, x in centroids), clustering.centroid_digest(c))
+         for i, (c, inertia) in enumerate(centroids)],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
