@@ -15,6 +15,7 @@ from barsmith.llm import (
     language,
     line_dedup,
     packing,
+    phrases,
     quality,
     sharding,
     simhash,
@@ -144,3 +145,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
         "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
     return rows.join(F.broadcast(described), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language that occur at least 100 times."""
+    return phrases.collocations(read_table(spark, folder, "documents"), min_count=100, top=2000)
