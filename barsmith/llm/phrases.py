@@ -8,8 +8,9 @@ the windows of a block of text, then spills them as sorted runs, one for each
 partition of the containers; a partition merges its runs and reads the counts of
 all phrases off the sorted windows.
 
-A phrase is no more frequent than its words, so windows end at rare words.  That
-test uses a bitmap of fixed size: it may let rare words pass, which costs time only.
+A phrase is no more frequent than its words or pairs of words.  So pairs are counted
+first, between frequent words only, and then windows that end at the first rare pair.
+These tests use bitmaps of fixed size: they may let rare ones pass, which costs time only.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from barsmith.llm.batches import slices, stored
 
-BITMAP_BITS = 23
+BITMAP_BITS = 24
 # Words that make up at least this share of all words: the upper trie branches on them.
 COMMON_SHARE = 1 / 1000
 # Text counted at a time, and windows that meet in one partition, on average.
@@ -63,6 +64,20 @@ def word_hashes(words: pa.Array, lang: str) -> np.ndarray:
     return hash_array(words.to_numpy(zero_copy_only=False), categorize=False) ^ own
 
 
+def sequence_hashes(words: np.ndarray) -> np.ndarray:
+    """One hash for each row of word hashes; that of a single word is its own."""
+    total = np.zeros(len(words), np.uint64)
+    for own in words.T:
+        total = total * np.uint64(0x9E3779B97F4A7C15) + own
+    return total
+
+
+def marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the leading bits of ``hashes`` are set in ``bitmap``."""
+    at = hashes >> np.uint64(64 - BITMAP_BITS)
+    return bitmap[at >> np.uint64(3)] >> (7 - (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
 def blocks(batches) -> Iterator[tuple[str, list[str]]]:
     """Texts of one language at a time, in blocks of bounded size."""
     for batch in batches:
@@ -86,41 +101,49 @@ def count_words(docs: DataFrame) -> DataFrame:
         F.sum("f").alias("f"))
 
 
-def _hashes_of(words: DataFrame, bits: int) -> np.ndarray:
-    """The different leading ``bits`` bits of the words' hashes."""
+def _hashes_of(phrases: DataFrame, bits: int) -> np.ndarray:
+    """The different leading ``bits`` bits of the hashes of ``words``, all equally many."""
     def run(batches):
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
-                own = batch.filter(pc.equal(batch.column("lang"), lang)).column("word")
-                found = np.unique(word_hashes(own, lang) >> np.uint64(64 - bits))
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["h"])
+                own = batch.filter(pc.equal(batch.column("lang"), lang)).column("words")
+                hashes = sequence_hashes(word_hashes(own.flatten(), lang).reshape(len(own), -1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.unique(hashes >> np.uint64(64 - bits)).view(np.int64))], ["h"])
 
-    found = words.select("lang", "word").mapInArrow(run, "h long").distinct().toArrow()
+    found = phrases.select("lang", "words").mapInArrow(run, "h long").distinct().toArrow()
     return np.sort(found.column("h").to_numpy().view(np.uint64))
 
 
-def trie_windows(codes: np.ndarray, starts: np.ndarray, frequent: np.ndarray, common: np.ndarray,
-                 longest: int) -> tuple[np.ndarray, np.ndarray]:
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    bits = np.zeros(1 << BITMAP_BITS, bool)
+    bits[_hashes_of(phrases, BITMAP_BITS).astype(np.int64)] = True
+    return np.packbits(bits)
+
+
+def trie_windows(codes: np.ndarray, joined: np.ndarray, common: np.ndarray, longest: int
+                 ) -> tuple[np.ndarray, np.ndarray]:
     """Windows to count, one a row with 0 for no word (codes from 1), and their first counted length.
 
-    A window stands for all its prefixes from that length on.  Below common
-    words the trie branches, so a prefix of common words only is a window of its own.
+    ``joined`` tells for each word but the first whether a phrase may hold it and
+    the word before.  A window stands for all its prefixes from its first counted
+    length on.  Below common words the trie branches, so a prefix of common words
+    only is a window of its own.
     """
-    usable = frequent[codes]
     link = np.zeros(len(codes) + longest, bool)
-    link[1:len(codes)] = usable[1:] & usable[:-1] & ~starts[1:]
+    link[1:len(codes)] = joined
     padded = np.append(codes + 1, np.zeros(longest, np.int64))
-    rare_first = np.append(common[codes], np.zeros(longest, bool))
+    branching = np.append(common[codes], np.zeros(longest, bool))
     at = np.flatnonzero(link[1:len(codes) + 1])
     window = np.zeros((len(at), longest), np.int32)
     window[:, 0] = padded[at]
-    goes_on, leading = np.ones(len(at), bool), rare_first[at]
+    goes_on, leading = np.ones(len(at), bool), branching[at]
     lead = leading.astype(np.int8)  # common words that the window starts with
     found, bases = [], []
     for n in range(1, longest):
         goes_on = goes_on & link[at + n]
         window[:, n] = np.where(goes_on, padded[at + n], 0)
-        leading = leading & goes_on & rare_first[at + n]
+        leading = leading & goes_on & branching[at + n]
         lead += leading
         short = window[leading]
         short[:, n + 1:] = 0
@@ -150,26 +173,28 @@ def counted(window: np.ndarray, base: np.ndarray, count: np.ndarray, partition:
     return window[order[first]], base[order[first]], total, partition[order[first]]
 
 
-def _runs(docs: DataFrame, frequent: np.ndarray, common: np.ndarray, partitions: int,
+def _runs(docs: DataFrame, bitmap: np.ndarray, common: np.ndarray, partitions: int,
           longest: int) -> DataFrame:
-    """Sorted runs of counted windows, one per block of text and partition that it has windows for."""
-    bitmap = np.zeros(1 << BITMAP_BITS, bool)
-    bitmap[frequent.astype(np.int64)] = True
-    packed = np.packbits(bitmap)
+    """Sorted runs of counted windows, one per block of text and partition that it has windows for.
 
+    ``bitmap`` marks the frequent words if pairs are counted, else the frequent pairs.
+    """
     def run(batches):
-        bitmap = np.unpackbits(packed).astype(bool)
         for lang, texts in blocks(batches):
             codes, words, starts = words_of(texts)
             hashes = word_hashes(words, lang)
-            window, base = trie_windows(
-                codes, starts, bitmap[(hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)],
-                np.isin(hashes, common), longest)
+            if longest == 2:
+                frequent = marked(bitmap, hashes)[codes]
+                joined = frequent[1:] & frequent[:-1]
+            else:
+                own = hashes[codes]
+                joined = marked(bitmap, sequence_hashes(np.column_stack([own[:-1], own[1:]])))
+            window, base = trie_windows(codes, joined & ~starts[1:], np.isin(hashes, common), longest)
             prefix = np.zeros(len(window), np.uint64)
             for n in range(longest):
                 deeper = base > n
-                prefix[deeper] = prefix[deeper] * np.uint64(0x9E3779B97F4A7C15) + \
-                    hashes[window[deeper, n] - 1]
+                prefix[deeper] = sequence_hashes(
+                    np.column_stack([prefix[deeper], hashes[window[deeper, n] - 1]]))
             prefix ^= prefix >> np.uint64(32)
             window, base, count, partition = counted(
                 window, base, np.ones(len(window), np.int64),
@@ -232,13 +257,18 @@ def frequent_phrases(docs: DataFrame, min_count: int, longest: int = 5) -> tuple
     words = stored(count_words(docs))
     sizes = words.groupBy("lang").agg(F.sum("f").alias("n"))
     total = words.agg(F.sum("f")).first()[0] or 0
-    often = words.where(F.col("f") >= min_count)
-    common = words.where(F.col("f") >= max(1.0, total * COMMON_SHARE))
-    runs = _runs(docs, _hashes_of(often, BITMAP_BITS), _hashes_of(common, 64),
-                 1 + total // WINDOWS_PER_PARTITION, longest)
-    phrases = runs.groupBy("lang", "partition").applyInArrow(
-        _merged(min_count, longest), "lang string, words array<string>, f long")
-    single = often.select("lang", F.array("word").alias("words"), "f")
+    counts = words.select("lang", F.array("word").alias("words"), "f")
+    single = counts.where(F.col("f") >= min_count)
+    common = _hashes_of(counts.where(F.col("f") >= max(1.0, total * COMMON_SHARE)), 64)
+
+    def count(length: int, bitmap: np.ndarray) -> DataFrame:
+        runs = _runs(docs, bitmap, common, 1 + total // WINDOWS_PER_PARTITION, length)
+        return runs.groupBy("lang", "partition").applyInArrow(
+            _merged(min_count, length), "lang string, words array<string>, f long")
+
+    phrases = count(2, _bitmap(single))
+    if longest > 2:
+        phrases = count(longest, _bitmap(phrases))
     return stored(phrases.unionByName(single)), sizes
 
 
