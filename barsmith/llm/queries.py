@@ -15,6 +15,7 @@ from barsmith.llm import (
     language,
     line_dedup,
     packing,
+    passages,
     phrases,
     quality,
     sharding,
@@ -150,3 +151,8 @@ def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 strongest phrases of each language that occur at least 100 times."""
     return phrases.collocations(read_table(spark, folder, "documents"), min_count=100, top=2000)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier ones hold."""
+    return passages.digests_without_repeats(read_table(spark, folder, "documents"), length=50)
