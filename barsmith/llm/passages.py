@@ -30,8 +30,10 @@ ANCHOR_BYTES = 20
 # Windows of one piece, at most: pieces of repetitive texts are cut.
 LONGEST_PIECE = 1024
 # Text whose anchors are compared in one task, and text whose pieces are indexed in one, on average.
-ANCHORED_BYTES = 64_000_000
-INDEXED_BYTES = 16_000_000
+ANCHORED_BYTES = 32_000_000
+INDEXED_BYTES = 12_000_000
+# Text worked on together.
+BLOCK_CHARS = 3_000_000
 KEY = ["place", "mark"]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -127,7 +129,7 @@ def _anchor_runs(docs: DataFrame, length: int, partitions: int) -> DataFrame:
         for batch in batches:
             place, mark = (_numbers(batch.column(c)) for c in KEY)
             texts = batch.column("text").to_pylist()
-            for start, end in slices(texts):
+            for start, end in slices(texts, BLOCK_CHARS):
                 own = pieces_of(*joined_texts(texts[start:end]), length)
                 text = own.text + start
                 yield from _run_rows((p, {"tag": own.tag[rows], "place": place[text[rows]],
@@ -163,7 +165,7 @@ def _piece_runs(docs: DataFrame, length: int, partitions: int) -> DataFrame:
         for batch in batches:
             place, mark = (_numbers(batch.column(c)) for c in KEY)
             texts = batch.column("text").to_pylist()
-            for start, end in slices(texts):
+            for start, end in slices(texts, BLOCK_CHARS):
                 data, bounds = joined_texts(texts[start:end])
                 own = pieces_of(data, bounds, length)
                 tags = batch.column("tags").slice(start, end - start)
@@ -177,37 +179,41 @@ def _piece_runs(docs: DataFrame, length: int, partitions: int) -> DataFrame:
                     content = pa.array([whole[a:b] for a, b in zip(
                         own.start[rows].tolist(), own.stop[rows].tolist(), strict=True)], pa.binary())
                     yield from _run_rows([(partition, {
-                        "content": content.dictionary_encode(), "place": place[text + start],
+                        "content": content.dictionary_encode(), "tag": own.tag[rows], "place": place[text + start],
                         "mark": mark[text + start], "start": own.start[rows] - bounds[text]})])
 
     return docs.mapInArrow(run, "partition long, run binary")
 
 
 def suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes of ``text`` (symbols below 512) in order, and which start with other ``length`` symbols.
+    """Suffixes of ``text`` in order, and which start with other ``length`` symbols than the one before.
 
-    The second result marks, in that order, each suffix whose first ``length``
-    symbols differ from those of the suffix before it.
+    Symbols are below 512; 0 ends each piece of the text and comparisons, and
+    suffixes that are equal up to there keep the order of their pieces.
     """
-    size, width = len(text), 1
-    symbols = np.append(text, np.zeros(7, text.dtype)).astype(np.int64)
-    key = symbols[:size]
-    for width in range(2, 8):
-        key = (key << 9) + symbols[width - 1:size + width - 1]
-    prefix = None
+    size, width = len(text), 7
+    ends = np.flatnonzero(text == 0)
+    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(size)  # symbols before the next 0
+    symbols = np.append(text, np.zeros(width, text.dtype)).astype(np.int64)
+    key = np.zeros(size, np.int64)
+    for i in range(width):
+        key = (key << 9) + np.where(left >= i, symbols[i:size + i], 0)
+    order, rank = np.argsort(key, kind="stable"), np.zeros(size + length, np.int64)
+    slots, key = np.arange(size), key[order]
     while True:
-        order = np.argsort(key, kind="stable")
-        new = np.append(True, key[order[1:]] != key[order[:-1]])
-        rank = np.empty(size + length, np.int64)
-        rank[size:] = 0
-        rank[order] = np.cumsum(new)
+        # Equal keys form a group, ranked by its first place; only groups of several are sorted again.
+        at = order[slots]
+        new = np.append(True, key[1:] != key[:-1]) | (left[at] < width)
+        rank[at] = slots[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] + 1
         if width <= length:
-            prefix, prefix_width = rank, width
-        if new.all() and width > length:
+            prefix, prefix_width = rank.copy(), width
+        slots = slots[~(new & np.append(new[1:], True))]
+        if width > length and not len(slots):
             break
-        later = np.zeros(size, np.int64)
-        later[:max(0, size - width)] = rank[width:size]
-        key = (rank[:size] << 32) + later
+        at = order[slots]
+        key = (rank[at] << 32) + rank[np.minimum(at + width, size)]
+        again = np.argsort(key, kind="stable")
+        order[slots], key = at[again], key[again]
         width *= 2
     rest = prefix[order + length - prefix_width]
     prefix = prefix[order]
@@ -248,8 +254,12 @@ class RunLengthIndex:
         return self.first_owner[np.searchsorted(self.window_ends, rows, side="right")]
 
 
-def repeated_windows(pieces: pa.Array, owner: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Piece and offset of each window that a piece of a smaller owner also holds; pieces all differ."""
+def repeated_windows(pieces: pa.Array, owner: np.ndarray, length: int, streamed: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray]:
+    """Piece and offset of each window that a piece of a smaller owner also holds; pieces all differ.
+
+    Only the pieces numbered in ``streamed`` are looked at.
+    """
     offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:][:len(pieces) + 1].astype(np.int64)
     data = np.frombuffer(pieces.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     sizes = np.diff(offsets)
@@ -258,9 +268,9 @@ def repeated_windows(pieces: pa.Array, owner: np.ndarray, length: int) -> tuple[
     text[np.arange(len(data)) + number] = data.astype(np.int16) + 1
     index = RunLengthIndex(text, np.repeat(owner, sizes + 1), length)
     # Pieces walk together, from their last byte to their first; longer ones go on alone.
-    walking = np.argsort(-sizes, kind="stable")
+    walking = streamed[np.argsort(-sizes[streamed], kind="stable")]
     rows, found = index.row_of_separator[walking], []
-    for step in range(1, int(sizes.max(initial=0)) + 1):
+    for step in range(1, int(sizes[streamed].max(initial=0)) + 1):
         still = np.searchsorted(-sizes[walking], -step, side="right")
         walking, rows = walking[:still], index.back(rows[:still])
         if step >= length:
@@ -283,8 +293,17 @@ def _repeated_spans(length: int):
         sizes = pc.binary_length(content.dictionary).to_numpy().astype(np.int64)
         later = np.flatnonzero(place > owner[code])
         spans = [(later, start[later], start[later] + sizes[code[later]])]
-        piece, offset = repeated_windows(content.dictionary, owner, length)
+        # Windows of other pieces can only be equal where the anchor is; its first owner loses nothing.
+        anchor = np.zeros(len(owner), np.uint32)
+        anchor[code] = _numbers(table.column("tag"))
+        _, anchor, pieces = np.unique(anchor, return_inverse=True, return_counts=True)
+        first_owner = np.full(len(pieces), np.iinfo(np.int64).max)
+        np.minimum.at(first_owner, anchor, owner)
+        mixed = np.flatnonzero(pieces[anchor] > 1)
+        piece, offset = repeated_windows(content.dictionary.take(pa.array(mixed)), owner[mixed], length,
+                                         np.flatnonzero(owner[mixed] > first_owner[anchor[mixed]]))
         if len(piece):
+            piece = mixed[piece]
             order = np.lexsort((offset, piece))
             piece, offset = piece[order], offset[order]
             first = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1)))

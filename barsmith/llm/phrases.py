@@ -32,7 +32,7 @@ BITMAP_BITS = 24
 # Words that make up at least this share of all words: the upper trie branches on them.
 COMMON_SHARE = 1 / 1000
 # Text counted at a time, and windows that meet in one partition, on average.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 8_000_000
 WINDOWS_PER_PARTITION = 2_000_000
 
 BLANK, BREAK = 1, 2

@@ -57,6 +57,6 @@ def test_edges_overlaps_and_odd_rows(spark):
 
 def test_index_steps_back_through_the_text():
     pieces = pa.array([b"abracadabra", b"abracadabrb", b"xxabracad"], pa.binary())
-    piece, offset = passages.repeated_windows(pieces, np.array([5, 3, 4]), 7)
+    piece, offset = passages.repeated_windows(pieces, np.array([5, 3, 4]), 7, np.arange(3))
     # Piece 1 comes first; the others lose what they share with it or, then, with piece 2.
     assert set(zip(piece.tolist(), offset.tolist())) == {(0, 0), (0, 1), (0, 2), (0, 3), (2, 2)}
