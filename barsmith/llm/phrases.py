@@ -32,7 +32,7 @@ BITMAP_BITS = 24
 # Words that make up at least this share of all words: the upper trie branches on them.
 COMMON_SHARE = 1 / 1000
 # Text counted at a time, and windows that meet in one partition, on average.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 WINDOWS_PER_PARTITION = 2_000_000
 
 BLANK, BREAK = 1, 2
@@ -50,11 +50,10 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     kind = KINDS[data]
     inside = kind == 0
     first = np.flatnonzero(inside & np.append(True, ~inside[:-1])[:len(data)])
-    upto = np.cumsum(inside)
-    offsets = np.append(upto[first] - 1, inside.sum())
+    offsets = np.append(np.cumsum(inside, dtype=np.int32)[first] - 1, inside.sum()).astype(np.int64)
     words = pa.LargeStringArray.from_buffers(
-        len(first), pa.py_buffer(offsets), pa.py_buffer(data[inside])).dictionary_encode()
-    piece = np.cumsum(kind == BREAK)[first]
+        len(first), pa.py_buffer(offsets), pa.py_buffer(data[inside])).cast(pa.string()).dictionary_encode()
+    piece = np.cumsum(kind == BREAK, dtype=np.int32)[first]
     return (words.indices.to_numpy().astype(np.int64), words.dictionary,
             np.diff(piece, prepend=-1) != 0)
 
@@ -94,7 +93,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for lang, texts in blocks(batches):
             codes, words, _ = words_of(texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(words), pa.string()), words.cast(pa.string()),
+                [pa.array([lang] * len(words), pa.string()), words,
                  pa.array(np.bincount(codes, minlength=len(words)))], ["lang", "word", "f"])
 
     return docs.mapInArrow(run, "lang string, word string, f long").groupBy("lang", "word").agg(
@@ -207,7 +206,7 @@ def _runs(docs: DataFrame, bitmap: np.ndarray, common: np.ndarray, partitions: i
                 table = np.column_stack([local, base[start:end], count[start:end]]).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang]), pa.array([int(partition[start])]),
-                     pa.array([words.take(pa.array(own - 1)).to_pylist()], pa.list_(pa.string())),
+                     pa.ListArray.from_arrays([0, len(own)], words.take(pa.array(own - 1))),
                      pa.array([zstandard.compress(table.T.tobytes(), 3)])],
                     ["lang", "partition", "words", "run"])
 
