@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import slices, stored
+from barsmith.llm.batches import slices
 
 ANCHOR_BYTES = 20
 # Windows of one piece, at most: pieces of repetitive texts are cut.
@@ -337,15 +337,15 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     one don't count as earlier than each other.
     """
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place"),
-                       F.xxhash64("text").alias("mark"))
+                       F.hash("text").alias("mark"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = (_anchor_runs(docs.select(*KEY, "text"), length, 1 + total // ANCHORED_BYTES)
-              .groupBy("partition").applyInArrow(_shared_anchors, "place long, mark long, tags array<int>")
+              .groupBy("partition").applyInArrow(_shared_anchors, "place long, mark int, tags array<int>")
               .groupBy(*KEY).agg(F.flatten(F.collect_list("tags")).alias("tags")))
-    pieces = _piece_runs(docs.select(*KEY, "text").join(shared, KEY), length,
-                         1 + total // INDEXED_BYTES)
-    spans = stored(pieces.groupBy("partition").applyInArrow(
-        _repeated_spans(length), "place long, mark long, start long, stop long"))
+    # Both joins take the same columns of docs, so that one shuffle of the texts serves both.
+    pieces = _piece_runs(docs.join(shared, KEY), length, 1 + total // INDEXED_BYTES)
+    spans = pieces.groupBy("partition").applyInArrow(
+        _repeated_spans(length), "place long, mark int, start long, stop long")
     return docs.join(spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")),
                      KEY, "left").select("doc_id", "text", "spans")
 
