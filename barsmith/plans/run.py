@@ -4,8 +4,8 @@
 clean lookback bars, change gate, features, Buy and Sell models per changed
 ticker, trade-log rows, model metrics, portfolio summary and win ratios over
 the stored plus new log, alerts, and last the state snapshot.  Every output
-is written to its own ``run_id`` folder of a :class:`RunStore`, so a rerun
-of the same run replaces its rows, and the state a run starts from is the
+is written to a :class:`RunStore` under its ``run_id``, and all of them are
+committed together, so a rerun of the same run replaces its rows, and the state a run starts from is the
 latest snapshot of an earlier run, so a rerun sees the same state.
 """
 
@@ -109,7 +109,15 @@ class DailyRun:
     # -- the job -------------------------------------------------------------
     def run(self, run_id: int, as_of: dt.date | None = None,
             tickers: DataFrame | None = None) -> DataFrame:
-        """Run the whole job; returns this run's trade-log rows (empty when nothing passed)."""
+        """Run the whole job; returns this run's trade-log rows (empty when nothing passed).
+
+        Readers see all that the run stores at once, when it has ended.  A run that
+        stopped before has stored nothing, so repeating it completes it.
+        """
+        with self.store.one_commit():
+            return self._run(run_id, as_of, tickers)
+
+    def _run(self, run_id: int, as_of: dt.date | None, tickers: DataFrame | None) -> DataFrame:
         spark, st = self.spark, self.store
         as_of = as_of or B.latest_bar_date(self.inputs.bars)
         universe = B.active_universe(self.inputs.watchlist)
@@ -312,11 +320,9 @@ def performance_history(spark: SparkSession, root: str, store: RunStore | None =
     store = store or default_store(spark, "performance_history", root)
     log_df = with_stored_runs(tables.signal_log(spark, root), store)
     history = Tr.pnl_history(log_df)
-    path = store.path("summary_pnl")
-    (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
-    stored = spark.read.schema(history.schema).parquet(path).select(*history.columns)
-    return stored.join(log_df.select("run_id").distinct(), "run_id", "left_semi")
+    runs = [r["run_id"] for r in log_df.select("run_id").distinct().collect() if r["run_id"] is not None]
+    store.write_runs("summary_pnl", history, runs)
+    return store.read_runs("summary_pnl", runs, history.schema).select(*history.columns)
 
 
 def performance_report(spark: SparkSession, root: str, run_id: int | None = None,

@@ -1,10 +1,11 @@
 """The run store: where the daily job keeps its logs, reports, state and bars.
 
-Tables written per run live in ``<store>/<table>/run_id=<R>/``; a run
-overwrites exactly its own folder, so reruns replace their rows and never
-duplicate them, and readers see every run through partition discovery.
-Tables seeded from earlier runs (the trade log and the last-close state)
-combine a read-only *base* table with the runs written here.
+Rows written for a run go to a new folder, ``<store>/<table>/attempt=<A>/``, and
+count only once a commit record names that folder for the run.  One record can name
+the folders of several tables, so what a run writes appears at once or, if it stops
+before its end, not at all.  A rerun commits new folders for its run, which replace
+the old ones for readers.  Tables seeded from earlier runs (the trade log and the
+last-close state) combine a read-only *base* table with the runs written here.
 
 The clean bar table is partitioned by month (``bar_month``, the first day of
 the bar's month).  An upsert rewrites only the months it touches: it merges
@@ -16,7 +17,10 @@ tombstones (``live = false``) so a touched month never ends up without rows.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,43 +43,109 @@ def with_run_id(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("run_id", T.LongType(), True), *schema.fields])
 
 
+class CommitLog:
+    """Small immutable records in one folder, each written in one piece."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self._seen = spark, path, {}
+
+    def records(self) -> list[dict]:
+        """All records in the order in which they were added; each is read once."""
+        fs, folder = _fs(self.spark, self.path)
+        if not fs.exists(folder):
+            return []
+        names = sorted(f.getPath().getName() for f in fs.listStatus(folder))
+        for name in names:
+            if name.endswith(".json") and name not in self._seen:
+                stream = fs.open(_fs(self.spark, f"{self.path}/{name}")[1])
+                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                stream.close()
+                self._seen[name] = json.loads(text)
+        return [self._seen[n] for n in names if n in self._seen]
+
+    def add(self, record: dict) -> None:
+        name = f"{len(self.records()):012d}-{uuid.uuid4().hex[:8]}"
+        fs, draft = _fs(self.spark, f"{self.path}/_{name}.draft")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(record).encode()))
+        stream.close()
+        if not fs.rename(draft, _fs(self.spark, f"{self.path}/{name}.json")[1]):
+            raise OSError(f"could not commit {self.path}/{name}")
+
+
 class RunStore:
     """Per-run tables under one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.commits = CommitLog(spark, f"{self.root}/_commits")
+        self._pending: dict[str, dict[int, str]] | None = None
 
-    def path(self, table: str, run_id: int | None = None) -> str:
-        base = f"{self.root}/{table}"
-        return base if run_id is None else f"{base}/run_id={int(run_id)}"
+    def _records(self) -> list[dict]:
+        """What is committed, and what this store is about to commit."""
+        return self.commits.records() + ([self._pending] if self._pending else [])
+
+    def _current(self, table: str) -> dict[int, str]:
+        """The folder that holds each run's rows."""
+        return {int(run): attempt for r in self._records() for run, attempt in r.get(table, {}).items()}
 
     def has_run(self, table: str, run_id: int) -> bool:
-        return path_exists(self.spark, self.path(table, run_id) + "/_SUCCESS")
+        return int(run_id) in self._current(table)
 
     def run_ids(self, table: str) -> list[int]:
         """Runs that ``table`` holds, those without rows included."""
-        if not path_exists(self.spark, self.path(table)):
-            return []
-        fs, folder = _fs(self.spark, self.path(table))
-        names = [f.getPath().getName() for f in fs.listStatus(folder)]
-        return sorted(int(n.removeprefix("run_id=")) for n in names if n.startswith("run_id="))
+        return sorted(self._current(table))
+
+    @contextmanager
+    def one_commit(self) -> Iterator[None]:
+        """Everything written inside the block counts for other readers once the block has ended well."""
+        if self._pending is not None:
+            yield
+            return
+        self._pending = {}
+        try:
+            yield
+            if self._pending:
+                self.commits.add(self._pending)
+        finally:
+            self._pending = None
+
+    def _write(self, table: str, df: DataFrame, run_ids: list[int]) -> None:
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{self.root}/{table}/attempt={attempt}")
+        with self.one_commit():
+            self._pending.setdefault(table, {}).update({int(r): attempt for r in run_ids})
 
     def write_run(self, table: str, run_id: int, df: DataFrame) -> None:
         """Replace run ``run_id`` of ``table`` with ``df`` (zero rows allowed)."""
-        cols = [c for c in df.columns if c != "run_id"]
-        df.select(*cols).write.mode("overwrite").parquet(self.path(table, run_id))
+        self._write(table, df.withColumn("run_id", F.lit(int(run_id)).cast("long")), [run_id])
+
+    def write_runs(self, table: str, df: DataFrame, run_ids: list[int]) -> None:
+        """Replace all of ``run_ids`` with ``df``, whose column ``run_id`` tells them apart."""
+        self._write(table, df, run_ids)
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """Every stored run of ``table``, with its run_id."""
-        full = with_run_id(schema)
-        path = self.path(table)
-        if not path_exists(self.spark, path):
+        return self.read_runs(table, None, schema)
+
+    def read_runs(self, table: str, run_ids: list[int] | None, schema: T.StructType) -> DataFrame:
+        """The given runs of ``table``, or all; only folders that hold one of them are read."""
+        full, current = with_run_id(schema), self._current(table)
+        folders = {a for run, a in current.items() if run_ids is None or run in run_ids}
+        if not folders:
             return self.spark.createDataFrame([], full)
-        df = read_or_empty(self.spark, path, full)
-        return df.select(*full.fieldNames())
+        keep = F.lit(True) if run_ids is None else F.col("run_id").isin(run_ids)
+        for record in self._records():
+            for run, attempt in record.get(table, {}).items():
+                if attempt in folders and current[int(run)] != attempt:
+                    keep = keep & ~((F.col("attempt") == attempt) & (F.col("run_id") == int(run)))
+        base = f"{self.root}/{table}"
+        rows = (self.spark.read.schema(T.StructType([*full.fields, T.StructField("attempt", T.StringType())]))
+                .option("basePath", base).parquet(*(f"{base}/attempt={a}" for a in sorted(folders))))
+        return rows.where(keep).select(*full.fieldNames())
 
     def read_run(self, table: str, run_id: int, schema: T.StructType) -> DataFrame:
-        return self.read(table, schema).where(F.col("run_id") == int(run_id))
+        return self.read_runs(table, [int(run_id)], schema)
 
     def write_if_absent(self, table: str, run_id: int, df: DataFrame) -> bool:
         """Write run ``run_id`` once; later calls for the same run do nothing."""
