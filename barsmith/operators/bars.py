@@ -53,17 +53,20 @@ def version_order() -> Column:
     return F.struct("ingested_at", "source", "close", "volume", "open", "high", "low")
 
 
+def latest_deliveries(raw: DataFrame) -> DataFrame:
+    """The raw row that is the current version of each ``(ticker, bar_date)``, NaN shown as NULL."""
+    v = normalize_nan(raw).groupBy("ticker", "bar_date").agg(F.max(version_order()).alias("_v"))
+    return v.select("ticker", "bar_date", *[F.col(f"_v.{c}").alias(c)
+                                            for c in (*VALUES, "source", "ingested_at")])
+
+
 def current_versions(raw: DataFrame) -> DataFrame:
     """The latest delivery per ``(ticker, bar_date)``, NaN shown as NULL.
 
     Ties on ``ingested_at`` go to the greatest ``(source, close, volume)``
     with NULL lowest; exact copies count once.
     """
-    v = (normalize_nan(raw)
-         .groupBy("ticker", "bar_date")
-         .agg(F.max(version_order()).alias("_v")))
-    return v.select("ticker", "bar_date", *[F.col(f"_v.{c}").alias(c) for c in VALUES],
-                    F.col("_v.ingested_at").alias("ingested_at"))
+    return latest_deliveries(raw).drop("source")
 
 
 def clean_bars(raw: DataFrame) -> DataFrame:

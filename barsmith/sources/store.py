@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -155,6 +155,67 @@ class RunStore:
         return True
 
 
+class BatchTable:
+    """Rows that arrive in batches and are folded, from time to time, into one base version.
+
+    Readers see the base and the batches that are not folded yet.  ``merge`` makes
+    the base from these rows; a table that readers reduce by the same rule looks
+    the same to them before and after a fold.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 merge: Callable[[DataFrame], DataFrame]):
+        self.spark, self.root, self.schema, self.merge = spark, root.rstrip("/"), schema, merge
+        self.commits = CommitLog(spark, f"{self.root}/_commits")
+
+    def _state(self) -> tuple[str | None, dict[str, str], set[str]]:
+        """The base's folder, the folders of open batches by name, and the names of folded ones."""
+        base, batches, folded = None, {}, set()
+        for record in self.commits.records():
+            if "batch" in record:
+                batches[record["batch"]] = record["folder"]
+            elif record["replaces"] == base:  # else another fold was faster, and this one lacks its batches
+                base = record["folder"]
+                folded |= set(record["folded"])
+        return base, {n: f for n, f in batches.items() if n not in folded}, folded
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"rows={uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/{folder}")
+        return folder
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Store a batch; one of the same name is replaced, or, if it is folded already, kept as it is."""
+        if str(name) not in self._state()[2]:
+            self.commits.add({"batch": str(name), "folder": self._write(rows)})
+
+    def open_batches(self) -> list[str]:
+        return sorted(self._state()[1])
+
+    def read(self) -> DataFrame:
+        base, batches, _ = self._state()
+        folders = ([base] if base else []) + sorted(batches.values())
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/{f}" for f in folders))
+
+    def fold(self) -> bool:
+        """Make the open batches part of the base; without any, nothing changes."""
+        base, batches, _ = self._state()
+        if batches:
+            self.commits.add({"folder": self._write(self.merge(self.read())), "replaces": base,
+                              "folded": sorted(batches)})
+        return bool(batches)
+
+
+def bar_batches(spark: SparkSession, root: str) -> BatchTable:
+    """Raw bars in batches; a fold keeps the current version of each bar, rejected ones included.
+
+    Without a rejected version in the base, an older one would count again.
+    """
+    return BatchTable(spark, root, schemas.PRICE_BARS, B.latest_deliveries)
+
+
 # --- the clean bar table --------------------------------------------------------
 
 BAR_TABLE_COLUMNS = ["ticker", "bar_date", *B.VALUES, "ingested_at", "source", "live"]

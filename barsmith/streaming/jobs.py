@@ -17,7 +17,7 @@ from barsmith.operators import ticks as Tk
 from barsmith.plans.run import DailyRun, Inputs, next_run_id
 from barsmith.session import ensure_worker_imports, scoped_dir
 from barsmith.sources import tables
-from barsmith.sources.store import RunStore, VersionedTable
+from barsmith.sources.store import RunStore, VersionedTable, bar_batches
 
 DAILY_TICK_BARS = schemas._struct(
     "ticker string, bar_date date, open double, high double, low double, close double, "
@@ -152,10 +152,11 @@ def change_gate_stream(spark: SparkSession, root: str, out_dir: str | None = Non
 # --- the daily run driven by arriving bars -------------------------------------------
 
 def daily_signal_stream(spark: SparkSession, root: str, out_dir: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, fold_every: int = 8) -> DataFrame:
     """Run the daily job once per arriving batch of bars.
 
-    Each batch is stored with the bars that arrived before it; the run for
+    Batches are stored and, every ``fold_every`` of them, folded into one base, so
+    a run reads the base and the newest batches only; the run for
     batch ``N`` has run_id ``base + N`` (``base`` is one above the stored log when
     the stream first starts, and is kept beside its checkpoint),
     ``as_of`` the latest bar_date so far, and considers only tickers present
@@ -164,7 +165,7 @@ def daily_signal_stream(spark: SparkSession, root: str, out_dir: str | None = No
     """
     out_dir = out_dir or scoped_dir(spark, "daily_signal_stream", root)
     store = RunStore(spark, f"{out_dir}/store")
-    arrived_path = f"{out_dir}/arrived"
+    stored = bar_batches(spark, f"{out_dir}/arrived")
     seed_log = tables.signal_log(spark, root)
     base_path = f"{out_dir}/first_run_id"
     if not tables.path_exists(spark, f"{base_path}/_SUCCESS"):
@@ -173,12 +174,15 @@ def daily_signal_stream(spark: SparkSession, root: str, out_dir: str | None = No
     watchlist, seed_state = tables.watchlist(spark, root), tables.last_state(spark, root)
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{arrived_path}/batch_id={int(batch_id)}")
-        arrived = (spark.read.parquet(arrived_path).where(F.col("batch_id") <= int(batch_id))
-                   .select(*schemas.PRICE_BARS.fieldNames()))
-        tickers = spark.read.parquet(f"{arrived_path}/batch_id={int(batch_id)}").select("ticker")
+        batch.persist()
+        stored.add(batch_id, batch)
+        arrived = stored.read()
         inputs = Inputs(arrived, watchlist, seed_state, seed_log)
-        DailyRun(spark, inputs, store).run(base + int(batch_id), B.latest_bar_date(arrived), tickers)
+        DailyRun(spark, inputs, store).run(base + int(batch_id), B.latest_bar_date(arrived),
+                                           batch.select("ticker"))
+        batch.unpersist()
+        if len(stored.open_batches()) >= fold_every:
+            stored.fold()
 
     _run(read_stream(spark, root, "price_bars", max_files).writeStream.foreachBatch(run_batch),
          f"{out_dir}/_checkpoint")
