@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -24,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsmith.llm.batches import slices
-from barsmith.llm.bpe import WORDS, byte_characters
+from barsmith.llm.bpe import WORDS, byte_characters, tokenizer
 from barsmith.session import ensure_checkpointing
 
 SEPARATOR = 0
+LONG_BLANKS = 50_000
+_LONG_BLANKS = re.compile(r"\s{%d}" % LONG_BLANKS)
 # Pieces of one length that are ranked together; more of them are dealt to several groups.
 RANKED_TOGETHER = 200_000
 
@@ -47,6 +50,13 @@ def _encoding(definition: str) -> tiktoken.Encoding:
                              special_tokens={t["content"]: t["id"] for t in spec["added_tokens"]})
 
 
+def token_ids(text: str, definition: str) -> list[int] | np.ndarray:
+    """Token ids of a text; texts with very long blank runs take another way, as the fast encoder fails on them."""
+    if len(text) > LONG_BLANKS and _LONG_BLANKS.search(text):
+        return tokenizer(definition).encode([text])[0]
+    return _encoding(definition).encode(text, allowed_special="all")
+
+
 def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = 2048,
                     keep_ids: bool = False) -> DataFrame:
     """Token pieces of every document: its ids and a separator, cut only where over ``capacity``.
@@ -58,14 +68,12 @@ def cut_into_pieces(docs: DataFrame, definition: str, capacity: int = 2048,
     id_type = pa.list_(pa.int32())
 
     def run(batches):
-        encoding = _encoding(definition)
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1).to_pylist()
             for first, end in slices(texts):
                 rows, pieces = [], []
                 for i in range(first, end):
-                    ids = np.array([*encoding.encode(texts[i] or "", allowed_special="all"),
-                                    SEPARATOR], dtype="<u4")
+                    ids = np.array([*token_ids(texts[i] or "", definition), SEPARATOR], dtype="<u4")
                     cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                     for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
                         rows.append(i)

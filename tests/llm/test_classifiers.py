@@ -95,3 +95,8 @@ def test_one_label_class_gives_its_share(spark, odd):
     good = odd.where("doc_id is not null").select("doc_id", F.lit(1).alias("label"))
     scores = quality.score_quality(odd, quality.fit_quality(odd, good)).toPandas().score
     assert (scores > 0.8).all()
+
+
+def test_only_letters_count_as_letters():
+    assert not any(map(language.has_letter, [None, "", "12 ½ ² Ⅷ _ !", "\u0301"]))
+    assert all(map(language.has_letter, ["1a", "ß", "漢", "ª"]))

@@ -92,3 +92,10 @@ def test_plans_place_every_piece_once_and_leave_little_room():
         ends = (offset + length)[order]
         assert (offset[order][1:][follows] == ends[:-1][follows]).all()
         assert plan.sequences <= 1.1 * -(-length.sum() // capacity) + 1
+
+
+def test_texts_with_long_blank_runs_are_packed(path, library):
+    definition = bpe.read_definition(path)
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 1_000_000, " \t" * 300_000 + "x  y"):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert list(packing.token_ids(text, definition)) == expected
