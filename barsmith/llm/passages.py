@@ -140,7 +140,7 @@ def _anchor_runs(docs: DataFrame, length: int, partitions: int) -> DataFrame:
 
 
 def _shared_anchors(runs: pa.Table) -> pa.Table:
-    """Tags that several documents have, one row for each document and task."""
+    """Tags that several documents have, one row for each document that has one."""
     table = unpacked(runs.column("run"))
     tag, place, mark = (_numbers(table.column(c)) for c in ("tag", *KEY))
     order = np.lexsort((mark, place, tag))
@@ -149,14 +149,7 @@ def _shared_anchors(runs: pa.Table) -> pa.Table:
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(tag)) - 1
     shared = (place[first] != place[last])[np.cumsum(new) - 1]
-    tag, place, mark = tag[shared], place[shared], mark[shared]
-    order = np.lexsort((mark, place))
-    tag, place, mark = tag[order], place[order], mark[order]
-    rows = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (mark[1:] != mark[:-1]))) \
-        if len(tag) else np.empty(0, np.int64)
-    tags = pa.ListArray.from_arrays(pa.array(np.append(rows, len(tag)), pa.int32()),
-                                    pa.array(tag.view(np.int32)))
-    return pa.table({"place": place[rows], "mark": mark[rows], "tags": tags})
+    return pa.table({"place": place[shared], "mark": mark[shared], "tag": tag[shared].view(np.int32)})
 
 
 def _piece_runs(docs: DataFrame, length: int, partitions: int) -> DataFrame:
@@ -340,8 +333,8 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                        F.hash("text").alias("mark"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shared = (_anchor_runs(docs.select(*KEY, "text"), length, 1 + total // ANCHORED_BYTES)
-              .groupBy("partition").applyInArrow(_shared_anchors, "place long, mark int, tags array<int>")
-              .groupBy(*KEY).agg(F.flatten(F.collect_list("tags")).alias("tags")))
+              .groupBy("partition").applyInArrow(_shared_anchors, "place long, mark int, tag int")
+              .groupBy(*KEY).agg(F.collect_list("tag").alias("tags")))
     # Both joins take the same columns of docs, so that one shuffle of the texts serves both.
     pieces = _piece_runs(docs.join(shared, KEY), length, 1 + total // INDEXED_BYTES)
     spans = pieces.groupBy("partition").applyInArrow(
