@@ -20,6 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barsmith.llm.batches import stored
 from barsmith.llm.components import connected_components
 from barsmith.llm.ranges import MAX_RANGES, range_of, sampled_splitters
 from barsmith.session import ensure_checkpointing
@@ -41,6 +42,8 @@ SIMILARITY = 0.44
 SAMPLED_SETS = 20_000
 WIDESPREAD = 10
 MAX_WIDESPREAD = 10_000
+# Longs of 64 parity bits each that describe a set; a power of two up to 256.
+PARITY_WORDS = 8
 # Keeps rounding from excluding a pair that is exactly as similar as asked.
 SLACK = 1e-9
 
@@ -100,11 +103,9 @@ def _widespread(sets: DataFrame) -> list[int]:
 
 
 def _meetings(sets: DataFrame, similarity: float) -> DataFrame:
-    """Where sets can meet a partner: ``signature`` and ``part``, for each of a set's first signatures.
+    """Where sets can meet a partner: one row for each of a set's first signatures that another set has too.
 
-    A part holds the sets of one length partition (``home``) and of the next.
-    ``place`` is the signature's place in its set, from 0.  Places that one set
-    has for itself are left out.
+    ``place`` is the signature's place in its set, from 0.
     """
     widespread = _widespread(sets)
     ordered = F.array_sort("signatures")
@@ -116,11 +117,16 @@ def _meetings(sets: DataFrame, similarity: float) -> DataFrame:
     rows = (sets.select("set", size.alias("size"), F.posexplode(F.slice(ordered, F.lit(1), first))
                         .alias("place", "signature"))
             .repartition("signature").dropDuplicates(["signature", "set"]))
+    return (rows.withColumn("_met", F.count("*").over(Window.partitionBy("signature"))).where("_met > 1")
+            .select("signature", "set", "size", "place"))
+
+
+def _in_parts(met: DataFrame, similarity: float) -> DataFrame:
+    """Each row of ``met`` in the part of its own length partition (``home``) and in the one below."""
     length = F.floor(F.log("size") / -math.log(similarity) + SLACK).cast("int")
-    rows = rows.select("*", F.posexplode(F.array(length, length - 1)).alias("_guest", "part"))
-    met = F.count("*").over(Window.partitionBy("signature", "part"))
-    return (rows.withColumn("_met", met).where("_met > 1")
-            .select("signature", "part", "set", "size", "place", (F.col("_guest") == 0).alias("home")))
+    return (met.repartition("signature")
+            .select("*", F.posexplode(F.array(length, length - 1)).alias("_guest", "part"))
+            .withColumn("home", F.col("_guest") == 0).drop("_guest"))
 
 
 def _can_be_similar(a: str, b: str, similarity: float) -> Column:
@@ -130,54 +136,85 @@ def _can_be_similar(a: str, b: str, similarity: float) -> Column:
     return shared + SLACK >= (size(a) + size(b)) * (similarity / (1 + similarity))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of sets that are at least ``similarity`` alike."""
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    held = sets.join(wanted, "set", "left_semi").groupBy("set").agg(F.first("signatures").alias("signatures"))
+def parities(signatures: str) -> Column:
+    """Bit i tells whether an odd number of the signatures ends in i; ``PARITY_WORDS`` longs."""
+    bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(s, 8)
+                                    .bitwiseAND(F.lit(63)).cast("int"))
+
+    def word(i: int) -> Column:
+        own = F.filter(signatures, lambda s: s.bitwiseAND(F.lit(PARITY_WORDS - 1)) == i)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda odd, s: odd.bitwiseXOR(bit(s)))
+
+    return F.array(*(word(i) for i in range(PARITY_WORDS)))
+
+
+def _parities_allow(similarity: float) -> Column:
+    """Whether sets with parities ``_a`` and ``_b`` can be similar: each bit that differs is a signature one lacks."""
+    differing = sum((F.bit_count(F.col("_a")[i].bitwiseXOR(F.col("_b")[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return differing <= (F.col("_size_a") + F.col("_size_b")) * ((1 - similarity) / (1 + similarity)) + SLACK
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of sets that are at least ``similarity`` alike.
+
+    Parities rule out most others, so that few signatures have to move.
+    """
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sketch = lambda name: sketches.select(F.col("set").alias(name), F.col("size").alias(f"_size_{name}"),
+                                          F.col("parities").alias(f"_{name}"))
+    pairs = stored(pairs.join(sketch("a"), "a").join(sketch("b"), "b")
+                   .where(_parities_allow(similarity)).select("a", "b"))
+    wanted = stored(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct())
+    held = stored(sets.join(wanted, "set", "left_semi").dropDuplicates(["set"]).select("set", "signatures"))
     side = lambda name: held.select(F.col("set").alias(name), F.col("signatures").alias(f"_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(likeness("_a", "_b") >= similarity).select("a", "b"))
+    return stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                  .where(likeness("_a", "_b") >= similarity).select("a", "b"))
 
 
 def similar_sets(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node`` and ``component`` of every set that has a similar one.
 
     ``sets`` holds ``set`` (its number) and ``signatures``; a set may occur often.
+    It is read several times, so it should be a stored table.
     A component holds all sets that can be reached over pairs at least ``similarity`` alike.
     """
     ensure_checkpointing(sets.sparkSession)
-    met = _meetings(sets, similarity).checkpoint()
+    met = stored(_meetings(sets, similarity))
+    sketches = stored(sets.join(stored(met.select("set").distinct()), "set", "left_semi").select(
+        "set", F.size("signatures").alias("size"), parities("signatures").alias("parities"))
+        .dropDuplicates(["set"]))
     here = Window.partitionBy("signature", "part")
     row = F.struct("set", "size", "place")
-    with_one = met.select(row.alias("x"), F.min(row).over(here).alias("y")).where("x.set != y.set")
-    links = _similar(with_one.where(_can_be_similar("x", "y", similarity))
+    with_one = _in_parts(met, similarity).select(row.alias("x"), F.min(row).over(here).alias("y"))
+    links = _similar(with_one.where("x.set != y.set").where(_can_be_similar("x", "y", similarity))
                      .select(F.col("x.set").alias("a"), F.col("y.set").alias("b")),
-                     sets, similarity).checkpoint()
-    known = connected_components(links).withColumnRenamed("node", "set")
-    met = met.join(known, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    met = met.withColumn("_main", F.min(F.struct("set", "component")).over(here)["component"])
-    met = met.withColumn("_apart", F.col("component") != F.col("_main")).checkpoint()
+                     sets, sketches, similarity)
+    known = stored(connected_components(links).withColumnRenamed("node", "set"))
     # Of two sets in different classes, one at least is not in the class of the set all were compared with.
-    x, y = met.where("_apart").alias("x"), met.alias("y")
+    # Where all are in one class, nothing is left to compare.
+    classed = met.join(known, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    classed = _in_parts(classed, similarity).withColumn(
+        "_main", F.min(F.struct("set", "component")).over(here)["component"])
+    classed = classed.withColumn("_apart", F.col("component") != F.col("_main"))
+    open_groups = stored(classed.withColumn("_open", F.max("_apart").over(here)).where("_open")
+                         .drop("_main", "_open"))
+    x, y = open_groups.where("_apart").alias("x"), open_groups.alias("y")
     others = x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.part") == F.col("y.part"))
                     & (F.col("x.component") != F.col("y.component")) & (F.col("x.home") | F.col("y.home"))
                     & (~F.col("y._apart") | (F.col("x.set") < F.col("y.set")))
                     & _can_be_similar("x", "y", similarity))
-    more = _similar(others.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")), sets, similarity)
+    more = _similar(others.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")),
+                    sets, sketches, similarity)
     return connected_components(links.unionByName(more))
 
 
-def set_classes(docs: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """``doc_id`` and ``set`` of every row of ``docs``, and ``set`` and ``class_id`` of every set."""
-    ensure_checkpointing(docs.sparkSession)
-    signed = with_signatures(docs.select("doc_id", "text"), "text", "signatures").select(
-        "doc_id", set_id("signatures").alias("set"), "signatures").checkpoint()
+def set_classes(signed: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``set`` and ``class_id`` of every set in the stored table ``signed`` (``doc_id``, ``set``, ``signatures``)."""
     groups = similar_sets(signed.select("set", "signatures"), similarity).withColumnRenamed("node", "set")
     first = signed.groupBy("set").agg(F.min("doc_id").alias("_first"))
     named = first.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     lowest = named.groupBy("component").agg(F.min("_first").alias("class_id"))
-    return signed.select("doc_id", "set"), named.join(lowest, "component").select("set", "class_id")
+    return named.join(lowest, "component").select("set", "class_id")
 
 
 def similar_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -186,8 +223,9 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     ``class_id`` is the smallest ``doc_id`` that can be reached over pairs of
     documents at least ``similarity`` alike, the document itself included.
     """
-    signed, classes = set_classes(docs, similarity)
-    return signed.join(classes, "set").select("doc_id", "class_id")
+    signed = stored(with_signatures(docs.select("doc_id", "text"), "text", "signatures").select(
+        "doc_id", set_id("signatures").alias("set"), "signatures"))
+    return signed.select("doc_id", "set").join(set_classes(signed, similarity), "set").select("doc_id", "class_id")
 
 
 def _in_order() -> Window:
@@ -216,16 +254,12 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     return dealt.withColumn("next_text", F.lag("text").over(_in_order()))
 
 
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Class of similar documents, and how well fingerprints tell a changed copy from another document.
+def edited_copies(docs: DataFrame) -> DataFrame:
+    """Every document beside a changed copy, whose last third is replaced by the start of the next document.
 
-    The changed copy has its last third replaced by the start of the next
-    document.  Returns for every row of ``docs`` its ``doc_id`` and ``n_chars``,
-    the ``edited`` text's digest, both fingerprints, and how alike the document
-    is to its changed copy (``near_edited``) and to the next document (``near_next``),
-    and the ``class_id`` that ``similar_documents`` gives it by the same measure.
+    Returns what ``compare_with_edits`` does but for the class, and the
+    document's ``signatures`` with the number of their ``set``.
     """
-    _, classes = set_classes(docs)
     third = F.floor(F.col("n_chars") / 3).cast("int")
     rows = with_next_text(docs).withColumn("n_chars", F.length("text").cast("long"))
     rows = rows.withColumn("_edited", F.concat(
@@ -235,9 +269,23 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     rows = rows.select("doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"),
                        "_own", "_changed", "_range", "_guest", "_tie")
     rows = rows.withColumn("_next", F.lag("_own").over(_in_order())).where("_guest = 0")
-    found = rows.select("doc_id", "n_chars", "edited_sha256",
-                        fingerprint("_own").alias("fingerprint"),
-                        fingerprint("_changed").alias("edited_fingerprint"),
-                        likeness("_own", "_changed").alias("near_edited"),
-                        likeness("_own", "_next").alias("near_next"), set_id("_own").alias("set"))
-    return found.join(classes, "set").drop("set")
+    return rows.select("doc_id", "n_chars", "edited_sha256",
+                       fingerprint("_own").alias("fingerprint"),
+                       fingerprint("_changed").alias("edited_fingerprint"),
+                       likeness("_own", "_changed").alias("near_edited"),
+                       likeness("_own", "_next").alias("near_next"),
+                       set_id("_own").alias("set"), F.col("_own").alias("signatures"))
+
+
+def compare_with_edits(docs: DataFrame) -> DataFrame:
+    """Class of similar documents, and how well fingerprints tell a changed copy from another document.
+
+    Returns for every row of ``docs`` its ``doc_id`` and ``n_chars``, the digest
+    of its changed copy (see ``edited_copies``), both fingerprints, and how alike
+    the document is to its changed copy (``near_edited``) and to the next
+    document (``near_next``), and the ``class_id`` that ``similar_documents``
+    gives it by the same measure.  ``fingerprint`` stands for the whole set of
+    signatures; likeness compares the sets themselves.
+    """
+    compared = stored(edited_copies(docs))
+    return compared.drop("signatures").join(set_classes(compared), "set").drop("set")

@@ -102,7 +102,7 @@ def test_edited_copies_follow_descending_ids(compared):
 
 def test_everything_stays_in_the_engine(spark, compared, capsys):
     docs = spark.createDataFrame([(1, "a text", "x")], SCHEMA).withColumn("doc_id", F.col("doc_id") + 1)
-    for frame in (compared[1], sharding.assign_shards(docs, 3)):
+    for frame in (compared[1], spotsigs.edited_copies(docs), sharding.assign_shards(docs, 3)):
         frame.explain()
         plan = capsys.readouterr().out
         assert "Window" in plan or "Join" in plan
