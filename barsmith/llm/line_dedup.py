@@ -229,4 +229,4 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
         F.collect_set("line").alias("_removed"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(removed, "doc_id", "left").withColumn("text", text).select(*docs.columns)
+    return docs.join(removed, "doc_id", "left").withColumn("text", text).select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -211,4 +211,4 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
 def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` without near-duplicates: of each component the smallest ``doc_id`` stays."""
     dropped = near_duplicates(docs, words, distance).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -130,6 +130,15 @@ def test_near_duplicates_with_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_column_names_with_dots_are_kept(spark):
+    docs = spark.createDataFrame([(1, "one line", 5), (2, "one line", 6), (3, None, 7)], "doc_id long, text string, `a.b` int")
+    kept = simhash.keep_one_of_each(docs, 3, 2)
+    assert kept.columns == docs.columns and sorted(r[2] for r in kept.collect()) == [5, 7]
+    cleaned = line_dedup.without_repeated_lines(docs)
+    assert cleaned.columns == docs.columns
+    assert sorted((r[0], r[1]) for r in cleaned.collect()) == [(1, "one line"), (2, ""), (3, None)]
+
+
 def repeated_by_hand(rows, similarity=0.8):
     seen, repeats = [], set()
     for doc_id, text in sorted((r for r in rows if r[1]), key=lambda r: r[0]):
