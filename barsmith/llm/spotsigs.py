@@ -43,7 +43,7 @@ SAMPLED_SETS = 20_000
 WIDESPREAD = 10
 MAX_WIDESPREAD = 10_000
 # Longs of 64 parity bits each that describe a set; a power of two up to 256.
-PARITY_WORDS = 8
+PARITY_WORDS = 32
 # Keeps rounding from excluding a pair that is exactly as similar as asked.
 SLACK = 1e-9
 
@@ -180,9 +180,9 @@ def similar_sets(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     ensure_checkpointing(sets.sparkSession)
     met = stored(_meetings(sets, similarity))
-    sketches = stored(sets.join(stored(met.select("set").distinct()), "set", "left_semi").select(
-        "set", F.size("signatures").alias("size"), parities("signatures").alias("parities"))
-        .dropDuplicates(["set"]))
+    # Described where they lie: only the short descriptions move.
+    sketches = stored(sets.select("set", F.size("signatures").alias("size"),
+                                  parities("signatures").alias("parities")).dropDuplicates(["set"]))
     here = Window.partitionBy("signature", "part")
     row = F.struct("set", "size", "place")
     with_one = _in_parts(met, similarity).select(row.alias("x"), F.min(row).over(here).alias("y"))
