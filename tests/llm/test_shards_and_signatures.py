@@ -1,11 +1,13 @@
 """Shards of equal size, spot signatures, and that both run without Python on the executors."""
 
+import os
 import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from barsmith.llm import sharding, spotsigs
+from barsmith.llm.batches import SHUFFLE_CLEANUP, stored
 from barsmith.llm.ranges import range_of, sampled_splitters
 
 SCHEMA = "doc_id long, text string, shard string"
@@ -141,3 +143,17 @@ def test_similar_documents_equal_a_comparison_of_all_pairs(spark):
         found = spotsigs.similar_documents(docs, similarity).toPandas().set_index("doc_id").class_id
         assert found.sort_index().tolist() == expected
         assert 10 < len(set(expected)) < len(texts) - 10
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    folders = list(spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {f for folder in folders for _, _, files in os.walk(folder) for f in files if f.startswith("shuffle_")}
+
+    before = shuffle_files()
+    rows = stored(spark.range(1000).groupBy((F.col("id") % 7).alias("key")).count())
+    assert rows.count() == 7
+    left = {f.split("_")[1] for f in shuffle_files() - before}
+    assert len(left) <= 1   # that of the count above
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
