@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import models as Mo
 from barsmith.operators import tuning
-from barsmith.operators.boosting import BoostParams, Booster, fit
+from barsmith.operators.boosting import BoostParams, Booster, fit, fit_sets
 from barsmith.plans import models as Mp
 from barsmith.plans.training import training_set
 from barsmith.schemas import FEATURES
@@ -58,6 +58,42 @@ def test_failing_fit_reports_status():
     assert ok["status"].iloc[0] == "ok" and ok["model"].iloc[0] is not None
 
 
+def test_sets_fitted_together_get_the_trees_they_get_alone():
+    sets = [(*toy(n, seed), weight) for n, seed, weight in ((400, 3, 1.0), (90, 4, 8.0), (400, 5, 2.5))]
+    p = BoostParams(n_estimators=20)
+    for together, (X, y, weight) in zip(fit_sets(sets, p), sets, strict=True):
+        alone = fit(X, y, BoostParams(n_estimators=20, scale_pos_weight=weight))
+        assert together.params == alone.params
+        for part in ("feature", "threshold", "left", "right", "value", "offsets"):
+            assert np.array_equal(getattr(together, part), getattr(alone, part))
+
+
+def feature_rows(ticker: str, n: int, feature=float) -> pd.DataFrame:
+    labels = [i % 2 for i in range(n)]
+    return pd.DataFrame({"ticker": ticker, "side": "Buy", "rn": range(n), "split": "train", "label": labels,
+                         "label_source": "next_bar", "class_weight": 1.0}
+                        | {c: [feature(i % 7) for i in range(n)] for c in FEATURES})
+
+
+def test_a_failing_set_leaves_those_fitted_with_it_their_models():
+    rows = pd.concat([feature_rows("A", 40), feature_rows("B", 40, lambda i: "no number"), feature_rows("C", 40)])
+    out = Mo._fit_group(BoostParams(n_estimators=2), FEATURES)(rows).set_index("ticker")
+    assert out.status.to_dict() == {"A": "ok", "B": "failed", "C": "ok"}
+    assert out.model.notna().to_dict() == {"A": True, "B": False, "C": True}
+
+
+def test_batches_are_cut_between_sets_only():
+    rows = pd.concat([feature_rows("A", 3), feature_rows("B", 8), feature_rows("C", 1)], ignore_index=True)
+    cut = list(Mo._whole_sets(rows[i:i + 4] for i in range(0, len(rows), 4)))
+    assert [sorted(set(part.ticker)) for part in cut] == [["A"], ["B"], ["C"]]
+    pd.testing.assert_frame_equal(pd.concat(cut, ignore_index=True), rows)
+
+
+def test_fits_are_spread_over_more_partitions_than_cores(spark, data_dir):
+    rows = Mp.ModelRun(spark, f"{data_dir}/sf0.001").rows
+    assert Mo.fit_models(rows).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_grid_numbering():
     grid = tuning.enumerate_grid()
     assert len(grid) == 729
