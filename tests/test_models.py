@@ -94,6 +94,14 @@ def test_fits_are_spread_over_more_partitions_than_cores(spark, data_dir):
     assert Mo.fit_models(rows).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("job", [Mp.model_scores])
+def test_reports_read_stored_scores_instead_of_fitting_again(spark, data_dir, tmp_path, job):
+    result = job(spark, f"{data_dir}/sf0.001", out_dir=str(tmp_path))
+    assert result.count() > 0
+    assert "InPandas" not in result._jdf.queryExecution().toString()
+    assert spark.read.parquet(str(tmp_path / "models")).where(F.col("model").isNotNull()).count() > 0
+
+
 def test_grid_numbering():
     grid = tuning.enumerate_grid()
     assert len(grid) == 729
