@@ -94,7 +94,7 @@ def test_fits_are_spread_over_more_partitions_than_cores(spark, data_dir):
     assert Mo.fit_models(rows).rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("job", [Mp.model_scores])
+@pytest.mark.parametrize("job", [Mp.model_scores, Mp.next_bar_prediction])
 def test_reports_read_stored_scores_instead_of_fitting_again(spark, data_dir, tmp_path, job):
     result = job(spark, f"{data_dir}/sf0.001", out_dir=str(tmp_path))
     assert result.count() > 0
