@@ -15,6 +15,7 @@ document matches it over the whole length.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -34,7 +35,13 @@ ANCHORED_BYTES = 32_000_000
 INDEXED_BYTES = 12_000_000
 # Text worked on together.
 BLOCK_CHARS = 3_000_000
+# Windows whose anchors are found at once: their hashes stay in a core's cache.
+ANCHOR_BLOCK = 32_768
+# What a task gathers before it deals it out.
+GATHERED_BYTES = 48_000_000
 KEY = ["place", "mark"]
+RUN_SCHEMA = "partition long, run binary"
+RUNS = pa.schema({"partition": pa.int64(), "run": pa.binary()})
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,25 +52,34 @@ def joined_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([[0], np.cumsum([len(d) for d in data])]).astype(np.int64))
 
 
-def _doubled(values: np.ndarray, length: int, combine) -> np.ndarray:
-    """``combine`` over each ``length`` neighbours, from halves that may overlap."""
-    width = 1
-    while 2 * width <= length:
-        values = combine(values[:-width], values[width:], width)
-        width *= 2
-    rest = length - width
-    return combine(values[:-rest], values[rest:], rest) if rest else values
-
-
 def window_anchors(data: np.ndarray, length: int) -> np.ndarray:
     """Smallest hash of the ``ANCHOR_BYTES``-byte strings in the window that starts at each byte."""
-    if len(data) < length:
-        return np.empty(0, np.uint64)
-    hashes = _doubled((data.astype(np.uint64) + np.uint64(1)) * MIX, ANCHOR_BYTES,
-                      lambda a, b, width: (a ^ a >> np.uint64(31)) * (MIX + np.uint64(2 * width)) + b)
-    hashes = (hashes ^ hashes >> np.uint64(32)) * MIX
-    hashes ^= hashes >> np.uint64(29)
-    return _doubled(hashes, length - ANCHOR_BYTES + 1, lambda a, b, _: np.minimum(a, b))
+    anchors = np.empty(max(0, len(data) - length + 1), np.uint64)
+    for start in range(0, len(anchors), ANCHOR_BLOCK):
+        stop = min(start + ANCHOR_BLOCK, len(anchors))
+        anchors[start:stop] = _block_anchors(np.ascontiguousarray(data[start:stop + length - 1]), length)
+    return anchors
+
+
+def _block_anchors(data: np.ndarray, length: int) -> np.ndarray:
+    # The eight bytes from each position on as one number; three of these cover a string.
+    eight = np.ndarray(len(data) - 7, "<u8", data, strides=(1,)) * MIX
+    eight ^= eight >> np.uint64(29)
+    count, middle, end = len(data) - ANCHOR_BYTES + 1, 8, ANCHOR_BYTES - 8
+    low = eight[:count] * MIX
+    low += eight[middle:middle + count]
+    low *= MIX
+    low += eight[end:end + count]
+    low ^= low >> np.uint64(32)
+    low *= MIX
+    low ^= low >> np.uint64(29)
+    # Minimum of each ``reach`` neighbours, from halves that may overlap.
+    reach, width = length - ANCHOR_BYTES + 1, 1
+    while width < reach:
+        step = min(width, reach - width)
+        low = np.minimum(low[:-step], low[step:])
+        width += step
+    return low
 
 
 @dataclass
@@ -78,24 +94,28 @@ class Pieces:
 def pieces_of(data: np.ndarray, bounds: np.ndarray, length: int) -> Pieces:
     """Cut texts so that each window lies in exactly one piece, with windows of one anchor only."""
     anchors = window_anchors(data, length)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(anchors)]
-    at = np.arange(len(anchors)) - bounds[text]
-    whole = np.flatnonzero(at + length <= np.diff(bounds)[text])
-    anchors, text, at = anchors[whole], text[whole], at[whole]
-    new = at % LONGEST_PIECE == 0
-    new[1:] |= anchors[1:] != anchors[:-1]
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(whole)) - 1
+    sizes = np.diff(bounds)
+    new = np.ones(len(anchors) + 1, bool)
+    np.not_equal(anchors[1:], anchors[:-1], out=new[1:-1])
+    # Texts begin a piece, at every LONGEST_PIECE bytes again, and so do the windows that leave them.
+    cuts = -(-sizes // LONGEST_PIECE)
+    number = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
+    for at in np.repeat(bounds[:-1], cuts) + number * LONGEST_PIECE, bounds[1:] - length + 1:
+        new[at[(at >= 0) & (at < len(anchors))]] = True
+    edges = np.flatnonzero(new)
+    first, last = edges[:-1], edges[1:] - 1
+    text = np.searchsorted(bounds, first, side="right") - 1
+    whole = first + length <= bounds[text + 1]
+    text, first, last = text[whole], first[whole], last[whole]
     mixed = anchors[first] * MIX
     mixed ^= mixed >> np.uint64(32)
-    return Pieces(text[first], whole[first], whole[last] + length,
+    return Pieces(text, first, last + length,
                   (mixed & np.uint64(0xFFFFFFFF)).astype(np.uint32),
                   (anchors[first] * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(33)).astype(np.int64))
 
 
-def packed(columns: dict) -> bytes:
+def packed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    table = pa.table(columns)
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
@@ -106,55 +126,98 @@ def unpacked(runs: pa.ChunkedArray) -> pa.Table:
         .unify_dictionaries().combine_chunks()
 
 
-def dealt(partition: np.ndarray):
-    """Each partition that occurs, with the indexes of its rows in their order."""
-    order = np.argsort(partition, kind="stable")
-    edges = np.append(np.flatnonzero(np.diff(partition[order], prepend=-1)), len(order))
-    for start, end in pairwise(edges.tolist()):
-        yield int(partition[order[start]]), order[start:end]
-
-
 def _numbers(column) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def _run_rows(found):
-    for partition, columns in found:
-        yield pa.RecordBatch.from_arrays([pa.array([partition]), pa.array([packed(columns)])],
-                                         ["partition", "run"])
+def _runs_of(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    table = pa.concat_tables(tables).combine_chunks()
+    partition = _numbers(table.column("partition"))
+    order = np.argsort(partition.astype(np.min_scalar_type(partition.max(initial=0))), kind="stable")
+    partition, table = partition[order], table.drop_columns("partition").take(pa.array(order))
+    for start, end in pairwise([*np.flatnonzero(np.diff(partition, prepend=-1)).tolist(), len(order)]):
+        run = table.slice(start, end - start)
+        if "content" in run.column_names:  # Each different text of a piece occurs once in a run.
+            at = run.column_names.index("content")
+            run = run.set_column(at, "content", run.column(at).dictionary_encode())
+        yield pa.RecordBatch.from_arrays([pa.array([partition[start]], pa.int64()), pa.array([packed(run)])],
+                                         schema=RUNS)
+
+
+def dealt(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """The tables' rows, packed by ``partition``.
+
+    Many are gathered first: else runs would get smaller, and more, with each partition.
+    """
+    gathered, size = [], 0
+    for table in tables:
+        gathered.append(table)
+        size += table.nbytes
+        if size >= GATHERED_BYTES:
+            yield from _runs_of(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield from _runs_of(gathered)
+
+
+def _dealt_to_documents(rows: pa.Table, shares: int) -> pa.Table:
+    """``rows`` packed by the share of the documents that theirs is in."""
+    place, mark = (_numbers(rows.column(c)) for c in KEY)
+    share = ((place ^ mark).astype(np.uint64) * MIX >> np.uint64(33)).astype(np.int64) % shares
+    return pa.Table.from_batches(dealt([rows.append_column("partition", pa.array(share))]), RUNS)
+
+
+def _by_document(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """``rows`` ordered by document, and where each document starts."""
+    place, mark = (_numbers(rows.column(c)) for c in KEY)
+    order = np.lexsort((mark, place))
+    place, mark = place[order], mark[order]
+    new = np.append(True, (place[1:] != place[:-1]) | (mark[1:] != mark[:-1]))[:len(order)]
+    return rows.take(pa.array(order)), np.flatnonzero(new)
+
+
+def _lists(rows: pa.Table, first: np.ndarray, offsets: np.ndarray, values: pa.Array, name: str) -> pa.Table:
+    lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    return rows.select(KEY).take(pa.array(first)).append_column(name, lists)
 
 
 def _anchor_runs(docs: DataFrame, length: int, partitions: int) -> DataFrame:
-    def run(batches):
+    def anchors(batches):
         for batch in batches:
             place, mark = (_numbers(batch.column(c)) for c in KEY)
             texts = batch.column("text").to_pylist()
             for start, end in slices(texts, BLOCK_CHARS):
                 own = pieces_of(*joined_texts(texts[start:end]), length)
                 text = own.text + start
-                yield from _run_rows((p, {"tag": own.tag[rows], "place": place[text[rows]],
-                                          "mark": mark[text[rows]]})
-                                     for p, rows in dealt(own.spread % partitions))
+                yield pa.table({"partition": own.spread % partitions, "tag": own.tag,
+                                "place": place[text], "mark": mark[text]})
 
-    return docs.mapInArrow(run, "partition long, run binary")
+    return docs.mapInArrow(lambda batches: dealt(anchors(batches)), RUN_SCHEMA)
+
+
+def _shared_anchors(shares: int):
+    """Tags that several documents have, with each document that has one."""
+    def run(runs: pa.Table) -> pa.Table:
+        table = unpacked(runs.column("run"))
+        tag, place = _numbers(table.column("tag")), _numbers(table.column("place"))
+        order = np.argsort(tag)
+        tag, place = tag[order], place[order]
+        first = np.flatnonzero(np.append(True, tag[1:] != tag[:-1])[:len(tag)])
+        shared = np.minimum.reduceat(place, first) != np.maximum.reduceat(place, first) if len(first) else []
+        rows = order[np.repeat(shared, np.diff(first, append=len(tag)))]
+        return _dealt_to_documents(table.take(pa.array(rows)), shares)
+    return run
 
 
-def _shared_anchors(runs: pa.Table) -> pa.Table:
-    """Tags that several documents have, one row for each document that has one."""
-    table = unpacked(runs.column("run"))
-    tag, place, mark = (_numbers(table.column(c)) for c in ("tag", *KEY))
-    order = np.lexsort((mark, place, tag))
-    tag, place, mark = tag[order], place[order], mark[order]
-    new = np.append(True, tag[1:] != tag[:-1])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], len(tag)) - 1
-    shared = (place[first] != place[last])[np.cumsum(new) - 1]
-    return pa.table({"place": place[shared], "mark": mark[shared], "tag": tag[shared].view(np.int32)})
+def _tag_lists(runs: pa.Table) -> pa.Table:
+    rows, first = _by_document(unpacked(runs.column("run")))
+    tags = pa.array(_numbers(rows.column("tag")).view(np.int32))
+    return _lists(rows, first, np.append(first, len(tags)), tags, "tags")
 
 
 def _piece_runs(docs: DataFrame, length: int, partitions: int) -> DataFrame:
-    """Pieces with a shared anchor; in a run each different text of a piece occurs once."""
-    def run(batches):
+    """Pieces with a shared anchor."""
+    def pieces(batches):
         for batch in batches:
             place, mark = (_numbers(batch.column(c)) for c in KEY)
             texts = batch.column("text").to_pylist()
@@ -164,51 +227,54 @@ def _piece_runs(docs: DataFrame, length: int, partitions: int) -> DataFrame:
                 tags = batch.column("tags").slice(start, end - start)
                 text = np.repeat(np.arange(end - start), pc.list_value_length(tags).to_numpy())
                 wanted = (text << 32) + tags.flatten().to_numpy().view(np.uint32)
-                chosen = np.flatnonzero(np.isin((own.text << 32) + own.tag, wanted))
-                whole = data.tobytes()
-                for partition, rows in dealt(own.spread[chosen] % partitions):
-                    rows = chosen[rows]
-                    text = own.text[rows]
-                    content = pa.array([whole[a:b] for a, b in zip(
-                        own.start[rows].tolist(), own.stop[rows].tolist(), strict=True)], pa.binary())
-                    yield from _run_rows([(partition, {
-                        "content": content.dictionary_encode(), "tag": own.tag[rows], "place": place[text + start],
-                        "mark": mark[text + start], "start": own.start[rows] - bounds[text]})])
+                rows = np.flatnonzero(np.isin((own.text << 32) + own.tag, wanted))
+                whole, text = data.tobytes(), own.text[rows]
+                content = pa.array([whole[a:b] for a, b in zip(
+                    own.start[rows].tolist(), own.stop[rows].tolist(), strict=True)], pa.binary())
+                yield pa.table({"partition": own.spread[rows] % partitions, "content": content,
+                                "tag": own.tag[rows], "place": place[text + start], "mark": mark[text + start],
+                                "start": own.start[rows] - bounds[text]})
 
-    return docs.mapInArrow(run, "partition long, run binary")
+    return docs.mapInArrow(lambda batches: dealt(pieces(batches)), RUN_SCHEMA)
 
 
 def suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of ``text`` in order, and which start with other ``length`` symbols than the one before.
 
-    Symbols are below 512; 0 ends each piece of the text and comparisons, and
+    Symbols are bytes; 0 ends each piece of the text and comparisons, and
     suffixes that are equal up to there keep the order of their pieces.
     """
-    size, width = len(text), 7
+    size, width = len(text), min(8, length)
     ends = np.flatnonzero(text == 0)
-    left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(size)  # symbols before the next 0
-    symbols = np.append(text, np.zeros(width, text.dtype)).astype(np.int64)
-    key = np.zeros(size, np.int64)
-    for i in range(width):
-        key = (key << 9) + np.where(left >= i, symbols[i:size + i], 0)
-    order, rank = np.argsort(key, kind="stable"), np.zeros(size + length, np.int64)
-    slots, key = np.arange(size), key[order]
+    left = (np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(size)).astype(np.int32)  # before the next 0
+    key = np.ndarray(size, ">u8", np.append(text, np.zeros(7, np.uint8)), strides=(1,)).astype(np.uint64)
+    short = np.flatnonzero(left < 7)
+    beyond = (8 * (7 - left[short])).astype(np.uint64)
+    key[short] = key[short] >> beyond << beyond
+    key >>= np.uint64(8 * (8 - width))
+    order, rank = np.argsort(key).astype(np.int32), np.zeros(size + 1, np.int32)
+    slots, key = np.arange(size, dtype=np.int32), key[order]
     while True:
         # Equal keys form a group, ranked by its first place; only groups of several are sorted again.
         at = order[slots]
-        new = np.append(True, key[1:] != key[:-1]) | (left[at] < width)
-        rank[at] = slots[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] + 1
+        new = np.append(True, key[1:] != key[:-1])
+        ended = np.flatnonzero(left[at] < width)
+        at[ended] = np.sort((np.cumsum(new)[ended] << 32) + at[ended]) & 0xFFFFFFFF
+        order[slots] = at
+        new[ended] = True
+        first = np.flatnonzero(new)
+        rank[at] = np.repeat(slots[first] + 1, np.diff(first, append=len(new)))
         if width <= length:
             prefix, prefix_width = rank.copy(), width
-        slots = slots[~(new & np.append(new[1:], True))]
+        several = np.flatnonzero(~(new & np.append(new[1:], True)))
+        slots, at = slots[several], at[several]
         if width > length and not len(slots):
             break
-        at = order[slots]
-        key = (rank[at] << 32) + rank[np.minimum(at + width, size)]
-        again = np.argsort(key, kind="stable")
+        key = (rank[at].astype(np.int64) << 32) + rank[np.minimum(at + width, size)]
+        again = np.argsort(key)
         order[slots], key = at[again], key[again]
         width *= 2
-    rest = prefix[order + length - prefix_width]
+    rest = prefix[np.minimum(order + (length - prefix_width), size)]
     prefix = prefix[order]
     return order, np.append(True, (prefix[1:] != prefix[:-1]) | (rest[1:] != rest[:-1]))
 
@@ -216,35 +282,35 @@ def suffix_order(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
 class RunLengthIndex:
     """Burrows-Wheeler transform of texts as runs, with the first owner of every window.
 
-    Two arrays per run suffice to step from a suffix to the one that starts a byte
-    earlier: where the run starts and where its first row leads.  Rows whose windows
-    are equal are neighbours, and only where such a stretch ends its owner is kept.
+    One number per run suffices to step from a suffix to the one that starts a byte
+    earlier: how far its rows move.  Rows whose windows are equal are neighbours, and
+    each such stretch has its owner once.  ``run_of`` and ``stretch_of`` tell a row's
+    run and stretch without a search.
     """
 
     def __init__(self, text: np.ndarray, owner: np.ndarray, length: int):
         order, changes = suffix_order(text, length)
         before = text[order - 1]
-        self.runs = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
-        sizes = np.diff(np.append(self.runs, len(text)))
-        by_symbol = np.argsort(before[self.runs], kind="stable")
-        self.leads_to = np.empty(len(sizes), np.int64)
-        self.leads_to[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
-        starts = np.flatnonzero(changes)
-        lowest = np.minimum.reduceat(owner[order], starts)
-        ends = np.flatnonzero(np.append(lowest[1:] != lowest[:-1], True))
-        self.window_ends = np.append(starts[1:], len(text))[ends]
-        self.first_owner = lowest[ends]
+        new = np.append(True, before[1:] != before[:-1])
+        runs = np.flatnonzero(new)
+        sizes = np.diff(runs, append=len(text))
+        by_symbol = np.argsort(before[runs], kind="stable")
+        leads_to = np.empty(len(sizes), np.int64)
+        leads_to[by_symbol] = np.cumsum(sizes[by_symbol]) - sizes[by_symbol]
+        self.moves = leads_to - runs
+        self.run_of = np.cumsum(new, dtype=np.int32) - np.int32(1)
+        self.first_owner = np.minimum.reduceat(owner[order], np.flatnonzero(changes))
+        self.stretch_of = np.cumsum(changes, dtype=np.int32) - np.int32(1)
         row = np.empty(len(text), np.int64)
         row[order] = np.arange(len(text))
         self.row_of_separator = row[text == 0]
 
     def back(self, rows: np.ndarray) -> np.ndarray:
         """Rows of the suffixes that start one symbol earlier."""
-        run = np.searchsorted(self.runs, rows, side="right") - 1
-        return self.leads_to[run] + rows - self.runs[run]
+        return rows + self.moves[self.run_of[rows]]
 
     def owner_of(self, rows: np.ndarray) -> np.ndarray:
-        return self.first_owner[np.searchsorted(self.window_ends, rows, side="right")]
+        return self.first_owner[self.stretch_of[rows]]
 
 
 def repeated_windows(pieces: pa.Array, owner: np.ndarray, length: int, streamed: np.ndarray
@@ -256,9 +322,8 @@ def repeated_windows(pieces: pa.Array, owner: np.ndarray, length: int, streamed:
     offsets = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset:][:len(pieces) + 1].astype(np.int64)
     data = np.frombuffer(pieces.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     sizes = np.diff(offsets)
-    text = np.zeros(len(data) + len(pieces), np.int16)
-    number = np.repeat(np.arange(len(pieces)), sizes)
-    text[np.arange(len(data)) + number] = data.astype(np.int16) + 1
+    # UTF-8 has no byte 255, so that all its bytes can move up to make room for the separator.
+    text = np.insert(data + np.uint8(1), offsets[1:] - offsets[0], np.uint8(0))
     index = RunLengthIndex(text, np.repeat(owner, sizes + 1), length)
     # Pieces walk together, from their last byte to their first; longer ones go on alone.
     walking = streamed[np.argsort(-sizes[streamed], kind="stable")]
@@ -274,7 +339,7 @@ def repeated_windows(pieces: pa.Array, owner: np.ndarray, length: int, streamed:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _repeated_spans(length: int):
+def _repeated_spans(length: int, shares: int):
     """Bytes of each document that earlier documents hold, as far as one partition can tell."""
     def run(runs: pa.Table) -> pa.Table:
         table = unpacked(runs.column("run"))
@@ -309,7 +374,8 @@ def _repeated_spans(length: int):
             row = own[low[span] + np.arange(len(span)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)]
             spans.append((row, start[row] + offset[first[span]], start[row] + offset[last[span]] + length))
         row, begin, end = (np.concatenate(x) for x in zip(*spans, strict=True))
-        return pa.table({"place": place[row], "mark": mark[row], "start": begin, "stop": end})
+        return _dealt_to_documents(
+            pa.table({"place": place[row], "mark": mark[row], "start": begin, "stop": end}), shares)
     return run
 
 
@@ -321,36 +387,44 @@ def merged_spans(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.nda
     return begin[new], reach[np.append(new[1:], True)[:len(begin)]]
 
 
+def _span_lists(runs: pa.Table) -> pa.Table:
+    rows, first = _by_document(unpacked(runs.column("run")))
+    # Texts are shorter than 2^32 bytes: as one long text, documents stay apart.
+    document = np.repeat(np.arange(len(first)), np.diff(first, append=rows.num_rows)) << 32
+    begin, end = merged_spans(*(_numbers(rows.column(c)) + document for c in ("start", "stop")))
+    offsets = np.searchsorted(begin, np.arange(len(first) + 1) << 32)
+    spans = pa.StructArray.from_arrays([pa.array(x & 0xFFFFFFFF) for x in (begin, end)], ["start", "stop"])
+    return _lists(rows, first, offsets, spans, "spans")
+
+
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """``docs`` with ``spans``: its bytes (UTF-8) covered by ``length``-byte strings of earlier documents.
 
     ``docs`` holds ``doc_id``, which gives the order, and ``text``; other columns are
-    dropped.  ``spans`` is an array of (start, stop), possibly overlapping, or null.  A
+    dropped.  ``spans`` is an array of (start, stop), in order and apart, or null.  A
     null text is empty.  Documents without an identifier come last; rows that share
     one don't count as earlier than each other.
     """
     docs = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("place"),
                        F.hash("text").alias("mark"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shared = (_anchor_runs(docs.select(*KEY, "text"), length, 1 + total // ANCHORED_BYTES)
-              .groupBy("partition").applyInArrow(_shared_anchors, "place long, mark int, tag int")
-              .groupBy(*KEY).agg(F.collect_list("tag").alias("tags")))
+    # What partitions find about documents goes back in runs too, to as many shares of the documents.
+    shares = 1 + total // ANCHORED_BYTES
+    shared = (_anchor_runs(docs.select(*KEY, "text"), length, shares)
+              .groupBy("partition").applyInArrow(_shared_anchors(shares), RUN_SCHEMA)
+              .groupBy("partition").applyInArrow(_tag_lists, "place long, mark int, tags array<int>"))
     # Both joins take the same columns of docs, so that one shuffle of the texts serves both.
     pieces = _piece_runs(docs.join(shared, KEY), length, 1 + total // INDEXED_BYTES)
-    spans = pieces.groupBy("partition").applyInArrow(
-        _repeated_spans(length), "place long, mark int, start long, stop long")
-    return docs.join(spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans")),
-                     KEY, "left").select("doc_id", "text", "spans")
+    spans = (pieces.groupBy("partition").applyInArrow(_repeated_spans(length, shares), RUN_SCHEMA)
+             .groupBy("partition").applyInArrow(
+                 _span_lists, "place long, mark int, spans array<struct<start: long, stop: long>>"))
+    return docs.join(spans, KEY, "left").select("doc_id", "text", "spans")
 
 
-def kept_parts(text: str | None, spans: list | None) -> tuple[int, int, int, bytes]:
+def kept_parts(text: str | None, begin: list[int], end: list[int]) -> tuple[int, int, int, bytes]:
     """Bytes of the text, bytes removed, number of removed stretches, and what is left."""
     data = (text or "").encode("utf-8", "replace")
-    if not spans:
-        return len(data), 0, 0, data
-    begin, end = merged_spans(*np.array([(s["start"], s["stop"]) for s in spans], np.int64).T)
-    edges = [0, *np.column_stack([begin, end]).ravel().tolist(), len(data)]
-    left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+    left = b"".join(data[a:b] for a, b in zip([0, *end], [*begin, len(data)], strict=True)) if begin else data
     return len(data), len(data) - len(left), len(begin), left
 
 
@@ -360,8 +434,13 @@ def digests_without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = [(*parts[:3], hashlib.sha256(parts[3]).hexdigest()) for parts in map(
-                kept_parts, batch.column("text").to_pylist(), batch.column("spans").to_pylist())]
+            spans = batch.column("spans")
+            stops = np.cumsum(pc.fill_null(pc.list_value_length(spans), 0).to_numpy()).tolist()
+            begin, end = (x.to_pylist() for x in spans.flatten().flatten())
+            rows = []
+            for text, a, b in zip(batch.column("text").to_pylist(), [0, *stops], stops, strict=False):
+                *counts, left = kept_parts(text, begin[a:b], end[a:b])
+                rows.append((*counts, hashlib.sha256(left).hexdigest()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(x) for x in zip(*rows, strict=True))],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])

@@ -60,3 +60,18 @@ def test_index_steps_back_through_the_text():
     piece, offset = passages.repeated_windows(pieces, np.array([5, 3, 4]), 7, np.arange(3))
     # Piece 1 comes first; the others lose what they share with it or, then, with piece 2.
     assert set(zip(piece.tolist(), offset.tolist())) == {(0, 0), (0, 1), (0, 2), (0, 3), (2, 2)}
+
+
+def test_short_texts_alone(spark):
+    rows = [(1, "short"), (2, "short"), (3, None)]
+    assert found_removal(spark.createDataFrame(rows, "doc_id long, text string")) == plain_removal(rows)
+
+
+def test_number_of_runs_does_not_follow_the_blocks(monkeypatch):
+    """Made-up blocks of rows: each partition gets one run of them together, not one for each block."""
+    blocks = [pa.table({"partition": np.arange(30) % 10, "place": np.arange(30) + i}) for i in range(20)]
+    runs = pa.Table.from_batches(passages.dealt(iter(blocks)))
+    assert runs.column("partition").to_pylist() == list(range(10))
+    assert passages.unpacked(runs.column("run")).num_rows == 600
+    monkeypatch.setattr(passages, "GATHERED_BYTES", 10 * blocks[0].nbytes)
+    assert sum(1 for _ in passages.dealt(iter(blocks))) == 20
