@@ -172,6 +172,19 @@ def counted(window: np.ndarray, base: np.ndarray, count: np.ndarray, partition:
     return window[order[first]], base[order[first]], total, partition[order[first]]
 
 
+def packed_run(words: pa.Array, table: np.ndarray) -> tuple[bytes, bytes]:
+    """``words``, and the small numbers of ``table``, whose bytes of one rank are alike and stand together."""
+    ranks = np.ascontiguousarray(table, np.uint32).view(np.uint8).reshape(len(table), -1, 4).transpose(0, 2, 1)
+    return (zstandard.compress("\n".join(words.to_pylist()).encode(), 3),  # no word holds a line end
+            zstandard.compress(ranks.tobytes(), 3))
+
+
+def unpacked_run(words: bytes, table: bytes, rows: int) -> tuple[list[str], np.ndarray]:
+    ranks = np.frombuffer(zstandard.decompress(table), np.uint8).reshape(rows, 4, -1).transpose(0, 2, 1)
+    return (zstandard.decompress(words).decode().split("\n"),
+            np.ascontiguousarray(ranks).view(np.uint32)[:, :, 0])
+
+
 def _runs(docs: DataFrame, bitmap: np.ndarray, common: np.ndarray, partitions: int,
           longest: int) -> DataFrame:
     """Sorted runs of counted windows, one per block of text and partition that it has windows for.
@@ -203,29 +216,25 @@ def _runs(docs: DataFrame, bitmap: np.ndarray, common: np.ndarray, partitions: i
                 own, local = np.unique(window[start:end], return_inverse=True)
                 own = own[own > 0]
                 local = local.reshape(end - start, longest) + (0 if (window[start:end] == 0).any() else 1)
-                table = np.column_stack([local, base[start:end], count[start:end]]).astype(np.uint32)
+                packed = packed_run(words.take(pa.array(own - 1)),
+                                    np.vstack([local.T, base[start:end], count[start:end]]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]), pa.array([int(partition[start])]),
-                     pa.ListArray.from_arrays([0, len(own)], words.take(pa.array(own - 1))),
-                     pa.array([zstandard.compress(table.T.tobytes(), 3)])],
+                    [pa.array([lang]), pa.array([int(partition[start])]), *(pa.array([x]) for x in packed)],
                     ["lang", "partition", "words", "run"])
 
-    return docs.mapInArrow(run, "lang string, partition long, words array<string>, run binary")
+    return docs.mapInArrow(run, "lang string, partition long, words binary, run binary")
 
 
 def _merged(min_count: int, longest: int):
     """Counts of the phrases of one partition, from its runs."""
     def run(runs: pa.Table) -> pa.Table:
-        lists = runs.column("words").combine_chunks()
-        vocabulary = lists.flatten().dictionary_encode()
-        codes = np.append(0, vocabulary.indices.to_numpy() + 1)
-        at, tables = 0, []
-        for words, packed in zip(pc.list_value_length(lists).to_pylist(), runs.column("run"), strict=True):
-            table = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint32) \
-                .reshape(longest + 2, -1).astype(np.int64)
-            table[:longest] = np.where(table[:longest] > 0, codes[table[:longest] + at], 0)
+        vocabulary, tables = {}, []
+        for packed in zip(runs.column("words").to_pylist(), runs.column("run").to_pylist(), strict=True):
+            words, table = unpacked_run(*packed, longest + 2)
+            codes = np.array([0, *(vocabulary.setdefault(w, len(vocabulary) + 1) for w in words)])
+            table = table.astype(np.int64)
+            table[:longest] = codes[table[:longest]]
             tables.append(table)
-            at += words
         table = np.concatenate(tables, axis=1)
         window, base, count, _ = counted(table[:longest].T.astype(np.int32), table[longest],
                                          table[longest + 1], np.zeros(table.shape[1], np.int64))
@@ -239,7 +248,7 @@ def _merged(min_count: int, longest: int):
                 often = total >= min_count
                 phrases += (prefix[first[often]] - 1).tolist()
                 totals += total[often].tolist()
-        known = vocabulary.dictionary.to_pylist() if phrases else []
+        known = list(vocabulary)
         return pa.table({"lang": pa.array([runs.column("lang")[0].as_py()] * len(phrases), pa.string()),
                          "words": pa.array([[known[c] for c in p] for p in phrases], pa.list_(pa.string())),
                          "f": pa.array(totals, pa.int64())})

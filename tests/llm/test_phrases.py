@@ -3,7 +3,10 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 
 from barsmith.llm import phrases
 
@@ -55,3 +58,16 @@ def test_odd_texts(spark):
     found = phrases.collocations(docs, min_count=2, top=9)
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 2, 5, 9)
     assert phrases.collocations(docs.limit(0)).count() == 0
+
+
+def test_runs_come_back_whole_and_take_less_than_plain_columns():
+    """Made-up words and counts."""
+    draw = np.random.default_rng(5)
+    words = [f"wörd{i}" for i in range(3000)]
+    table = np.vstack([np.sort(draw.integers(0, 3001, 20_000)), draw.integers(0, 3001, 20_000),
+                       draw.geometric(0.3, 20_000) + np.append(70_000, np.zeros(19_999, int))])
+    packed = phrases.packed_run(pa.array(words), table)
+    found, numbers = phrases.unpacked_run(*packed, 3)
+    assert found == words and (numbers == table).all()
+    assert len(packed[1]) < 0.9 * len(zstandard.compress(table.astype(np.uint32).tobytes(), 3))
+    assert len(packed[0]) < 0.5 * pa.array(words).nbytes
