@@ -8,8 +8,8 @@ word positions and word parities still allow the similarity.  What remains is
 verified on the words themselves, and the later line of each matching pair goes.
 
 Large groups of similar lines are thinned before that join: each line is first
-compared with the earliest line of its most common prefix words, and a line that
-matches there needs no other partner.
+compared with a few early lines of about its length that share one of its most
+common prefix words, and a line that matches there needs no other partner.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import slices, stored
+from barsmith.llm.batches import rows_that_may_match, slices, stored
 
 # Word counts are kept per hash bucket, so their size is fixed; buckets only steer the order.
 BUCKET_BITS = 23
+# Early lines that a line is compared with for each of its most common prefix words, and the
+# step of the natural logarithm of the word count within which lengths are about equal.
+EARLY_LINES = 16
+LENGTH_STEP = 0.15
 
 
 def bucket(words: np.ndarray) -> np.ndarray:
@@ -151,12 +155,19 @@ def line_pairs(joined: DataFrame) -> DataFrame:
 
 
 def first_candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of each set with the earliest one that lists the same word among its two most common."""
+    """Pairs of each set with early ones of about its size that list the same word among their two most common.
+
+    The early ones are the first of each of ``EARLY_LINES`` shares of the lines, dealt by
+    hash, so that their number does not grow with the group.
+    """
     about = ["doc_id", "line", "words", "even", "odd"]
-    rows = sets.select(*about, F.explode(F.slice(F.reverse("prefix"), 1, 2)).alias("word"))
-    heads = rows.groupBy("word").agg(F.min(F.struct(*about)).alias("head"), F.count("*").alias("n"))
-    heads = heads.where("n > 1").select("word", "head.*")
+    rows = sets.select(*about, F.floor(F.log("words") / LENGTH_STEP).alias("length"),
+                       F.explode(F.slice(F.reverse("prefix"), 1, 2)).alias("word"))
+    share = F.pmod(F.xxhash64("doc_id", "line"), F.lit(EARLY_LINES)).alias("share")
+    heads = rows.groupBy("word", "length", share).agg(F.min(F.struct(*about)).alias("head"))
+    heads = heads.select("word", "length", "head.*")
     return line_pairs(heads.alias("a").join(rows.alias("b"), (F.col("a.word") == F.col("b.word"))
+                                            & (F.col("a.length") == F.col("b.length"))
                                             & earlier("a", "b") & may_match(similarity)))
 
 
@@ -164,7 +175,8 @@ def candidates(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of an open set and an earlier one that share a prefix word and may be similar.
 
     ``after`` is the number of a set's words from the shared one on, negative for
-    sets that are not open.
+    sets that are not open.  A pair only has to meet at the first word it shares:
+    all words before that one differ, so both sets together may have few of them.
     """
     rows = sets.select("doc_id", "line", "words", "even", "odd", "open", "alone",
                        F.posexplode("prefix").alias("at", "word"))
@@ -174,7 +186,8 @@ def candidates(sets: DataFrame, similarity: float) -> DataFrame:
     least = F.ceil(similarity / (1 + similarity) * (F.col("a.words") + F.col("b.words")) - 1e-9)
     return line_pairs(rows.alias("a").join(
         rows.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.after") >= least)
-        & (F.abs("a.after") >= least) & may_match(similarity) & earlier("a", "b")))
+        & (F.abs("a.after") >= least) & (F.abs("a.after") + F.col("b.after") >= 2 * least)
+        & may_match(similarity) & earlier("a", "b")))
 
 
 def word_set(line: Column) -> Column:
@@ -185,11 +198,13 @@ def word_set(line: Column) -> Column:
 
 def verified(docs: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``doc_id`` and ``line`` of the later line of each pair whose words are similar enough."""
-    # Stored first, so that its size is known: while it is small, texts need no shuffle.
+    # Stored first, so that its size is known: while it is small, texts need no shuffle, and
+    # later only those of lines that may be in it.
     met = stored(pairs.select(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line")).union(
         pairs.select("doc_b", "line_b")).distinct())
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    texts = stored(lines.join(met, ["doc_id", "line"]).dropDuplicates(["doc_id", "line"]))
+    texts = stored(rows_that_may_match(lines, met, ["doc_id", "line"]).join(met, ["doc_id", "line"])
+                   .dropDuplicates(["doc_id", "line"]))
     side = lambda name: texts.select(F.col("doc_id").alias(f"doc_{name}"), F.col("line").alias(f"line_{name}"),
                                      F.col("text").alias(f"text_{name}"))
     both = pairs.join(side("a"), ["doc_a", "line_a"]).join(side("b"), ["doc_b", "line_b"]).select(

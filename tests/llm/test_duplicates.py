@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from barsmith.llm import line_dedup, simhash
+from barsmith.llm.batches import rows_that_may_match
 from barsmith.llm.components import connected_components
 from barsmith.llm.exact_dedup import DedupStore, sha256
 
@@ -171,3 +172,24 @@ def test_repeated_lines_against_brute_force(spark):
             line for k, line in enumerate(text.split("\n")) if (doc_id, k) not in found)
         assert cleaned[doc_id] == kept
     assert line_dedup.repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_a_longer_line_does_not_hide_a_group_of_similar_ones(spark):
+    """Changed copies of one line find each other early, though an unlike line holds their words first."""
+    line, common = [f"t{i}" for i in range(20)], [f"c{i}" for i in range(40)]
+    rows = [(1, " ".join(line + common))]
+    rows += [(2 + i, " ".join([*line[:i % 20], f"new{i}", *line[i % 20 + 1:]])) for i in range(30)]
+    rows += [(100 + i, " ".join(common)) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = line_dedup.line_sets(docs, line_dedup.word_levels(docs), 0.8).dropDuplicates(["digest"])
+    pairs = line_dedup.first_candidates(sets, 0.8).where("doc_b between 2 and 31")
+    assert pairs.select("doc_b").distinct().count() >= 20
+
+
+def test_key_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") % 7).cast("int").alias("line"))
+    wanted = rows.where("id % 10 = 0")
+    left = rows_that_may_match(rows, wanted, ["id", "line"])
+    assert left.columns == rows.columns and left.join(wanted, ["id", "line"]).count() == 2000
+    assert left.count() < 6000
+    assert rows_that_may_match(rows, wanted.limit(0), ["id", "line"]).count() == 0
