@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barsmith.llm.batches import stored
+from barsmith.llm.batches import stored, stored_in_parts
 from barsmith.llm.components import connected_components
 from barsmith.llm.ranges import MAX_RANGES, range_of, sampled_splitters
 from barsmith.session import ensure_checkpointing
@@ -44,6 +44,9 @@ WIDESPREAD = 10
 MAX_WIDESPREAD = 10_000
 # Longs of 64 parity bits each that describe a set; a power of two up to 256.
 PARITY_WORDS = 32
+# Texts and first signatures, and pairs with their signatures, are moved in so many parts to save disk.
+TEXT_PARTS = 2
+PAIR_PARTS = 4
 # Keeps rounding from excluding a pair that is exactly as similar as asked.
 SLACK = 1e-9
 
@@ -167,8 +170,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, sketches: DataFrame, similarity:
     wanted = stored(pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct())
     held = stored(sets.join(wanted, "set", "left_semi").dropDuplicates(["set"]).select("set", "signatures"))
     side = lambda name: held.select(F.col("set").alias(name), F.col("signatures").alias(f"_{name}"))
-    return stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                  .where(likeness("_a", "_b") >= similarity).select("a", "b"))
+    return stored_in_parts(pairs.join(side("a"), "a").join(side("b"), "b")
+                           .where(likeness("_a", "_b") >= similarity).select("a", "b"), "a", PAIR_PARTS)
 
 
 def similar_sets(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -179,7 +182,7 @@ def similar_sets(sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     A component holds all sets that can be reached over pairs at least ``similarity`` alike.
     """
     ensure_checkpointing(sets.sparkSession)
-    met = stored(_meetings(sets, similarity))
+    met = stored_in_parts(_meetings(sets, similarity), "signature", TEXT_PARTS)
     # Described where they lie: only the short descriptions move.
     sketches = stored(sets.select("set", F.size("signatures").alias("size"),
                                   parities("signatures").alias("parities")).dropDuplicates(["set"]))
@@ -257,8 +260,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
 def edited_copies(docs: DataFrame) -> DataFrame:
     """Every document beside a changed copy, whose last third is replaced by the start of the next document.
 
-    Returns what ``compare_with_edits`` does but for the class, and the
-    document's ``signatures`` with the number of their ``set``.
+    Returns what ``compare_with_edits`` does but for the class, and the document's
+    ``signatures`` with the number of their ``set`` and the ``_range`` they were dealt into.
     """
     third = F.floor(F.col("n_chars") / 3).cast("int")
     rows = with_next_text(docs).withColumn("n_chars", F.length("text").cast("long"))
@@ -274,7 +277,7 @@ def edited_copies(docs: DataFrame) -> DataFrame:
                        fingerprint("_changed").alias("edited_fingerprint"),
                        likeness("_own", "_changed").alias("near_edited"),
                        likeness("_own", "_next").alias("near_next"),
-                       set_id("_own").alias("set"), F.col("_own").alias("signatures"))
+                       set_id("_own").alias("set"), F.col("_own").alias("signatures"), "_range")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -287,5 +290,5 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     gives it by the same measure.  ``fingerprint`` stands for the whole set of
     signatures; likeness compares the sets themselves.
     """
-    compared = stored(edited_copies(docs))
+    compared = stored_in_parts(edited_copies(docs), "_range", TEXT_PARTS).drop("_range")
     return compared.drop("signatures").join(set_classes(compared), "set").drop("set")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barsmith.llm import sharding, spotsigs
-from barsmith.llm.batches import SHUFFLE_CLEANUP, stored
+from barsmith.llm.batches import SHUFFLE_CLEANUP, stored, stored_in_parts
 from barsmith.llm.ranges import range_of, sampled_splitters
 
 SCHEMA = "doc_id long, text string, shard string"
@@ -157,3 +157,12 @@ def test_a_stored_step_leaves_no_shuffle_files(spark):
     left = {f.split("_")[1] for f in shuffle_files() - before}
     assert len(left) <= 1   # that of the count above
     assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
+
+
+def test_parts_hold_every_row_once_and_move_only_their_own(spark, capsys):
+    rows = spark.range(1000).select("id", F.when(F.col("id") % 5 > 0, F.col("id") % 50).alias("key"))
+    assert sorted(r.id for r in stored_in_parts(rows, "key", 3).collect()) == list(range(1000))
+    docs = spark.createDataFrame([(1, "a text", "x"), (2, "another", "x")], SCHEMA)
+    spotsigs.edited_copies(docs).where(F.xxhash64("_range") % 2 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "xxhash64(_range" in plan[plan.index("Exchange hashpartitioning(_range"):]
