@@ -176,8 +176,8 @@ def test_repeated_lines_against_brute_force(spark):
 
 def test_a_longer_line_does_not_hide_a_group_of_similar_ones(spark):
     """Changed copies of one line find each other early, though an unlike line holds their words first."""
-    line, common = [f"t{i}" for i in range(20)], [f"c{i}" for i in range(40)]
-    rows = [(1, " ".join(line + common))]
+    line, common = [f"t{i}" for i in range(20)], [f"c{i}" for i in range(31)]
+    rows = [(1, " ".join([*line, *common, *(f"own{i}" for i in range(9))]))]
     rows += [(2 + i, " ".join([*line[:i % 20], f"new{i}", *line[i % 20 + 1:]])) for i in range(30)]
     rows += [(100 + i, " ".join(common)) for i in range(100)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
